@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 TRANSFORMS = ("sqrt", "log", "none")
 
-_NAN = F.lit(float("nan"))
+
+def _nan() -> Column:
+    return F.lit(float("nan"))
 
 
 def _col(c) -> Column:
@@ -21,9 +23,9 @@ def transform_target(c, kind: str) -> Column:
     """``sqrt``, ``log`` (meaning ln(1 + y)) or ``none``.  Any other name is an error."""
     c = _col(c)
     if kind == "sqrt":
-        return F.when(F.isnan(c), _NAN).otherwise(F.sqrt(c))
+        return F.when(F.isnan(c), _nan()).otherwise(F.sqrt(c))
     if kind == "log":
-        return F.when(F.isnan(c), _NAN).otherwise(F.log1p(c))
+        return F.when(F.isnan(c), _nan()).otherwise(F.log1p(c))
     if kind == "none":
         return c
     raise ValueError(f"unknown target transform {kind!r}; expected one of {TRANSFORMS}")
@@ -33,7 +35,7 @@ def clip_unit(c) -> Column:
     """Clips to [0, 1]; NULL stays NULL and NaN stays NaN (``least/greatest`` would map NaN to 1)."""
     c = _col(c)
     return (F.when(c.isNull(), F.lit(None).cast("double"))
-            .when(F.isnan(c), _NAN)
+            .when(F.isnan(c), _nan())
             .when(c < 0, F.lit(0.0))
             .when(c > 1, F.lit(1.0))
             .otherwise(c))
@@ -48,7 +50,7 @@ def inverse_target(c, kind: str, clip: bool = False) -> Column:
     if kind == "sqrt":
         return c * c
     if kind == "log":
-        return F.when(F.isnan(c), _NAN).otherwise(F.expm1(c))
+        return F.when(F.isnan(c), _nan()).otherwise(F.expm1(c))
     if kind == "none":
         return c
     raise ValueError(f"unknown target transform {kind!r}; expected one of {TRANSFORMS}")

@@ -16,20 +16,23 @@ from slidekit.functions.special import p_value_udf
 from slidekit.operators.ranks import average_ranks, running_totals
 
 
-def _overall_rollup(df: DataFrame, subset_cols, group: str | None):
-    """Grouped per ``subset_cols + [group]`` and per ``subset_cols`` alone (group NULL)."""
+def _overall_rollup(df: DataFrame, subset_cols, group: str | None, overall: bool = True):
+    """Grouped per ``subset_cols + [group]`` and, with ``overall``, per ``subset_cols`` alone
+    (group NULL)."""
     subset_cols = list(subset_cols)
     if group is None:
         return df.groupBy(*subset_cols)
+    if not overall:
+        return df.groupBy(*subset_cols, group)
     return df.groupingSets([[*subset_cols, group], subset_cols], *subset_cols, group)
 
 
 def regression_metrics(df: DataFrame, truth: str, pred: str, group: str | None = "slide_id",
-                       subset_cols=()) -> DataFrame:
+                       subset_cols=(), overall: bool = True) -> DataFrame:
     """n, MSE, RMSE and R^2 = 1 - SSE/SST (not the squared correlation; NULL when SST is 0), per
     group and overall."""
     t, p = F.col(truth), F.col(pred)
-    agg = _overall_rollup(df, subset_cols, group).agg(
+    agg = _overall_rollup(df, subset_cols, group, overall).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((t - p) * (t - p)).alias("mse"),
         F.var_pop(t).alias("_var_t"))
@@ -57,11 +60,11 @@ def focal(logit, label, alpha: float, gamma: float = 2.0):
 
 
 def pearson(df: DataFrame, a: str, b: str, group: str | None = "slide_id", subset_cols=(),
-            with_p_value: bool = True, out: str = "r") -> DataFrame:
+            with_p_value: bool = True, out: str = "r", overall: bool = True) -> DataFrame:
     """Pearson r = cov_pop / (std_pop std_pop), NULL when a std is 0 or n < 2, with the
     two-sided p-value I(1 - r^2; (n - 2)/2, 1/2) (NULL when n < 3)."""
     x, y = F.col(a), F.col(b)
-    agg = _overall_rollup(df, subset_cols, group).agg(
+    agg = _overall_rollup(df, subset_cols, group, overall).agg(
         F.count(F.lit(1)).alias("n"), F.covar_pop(x, y).alias("_cov"),
         F.stddev_pop(x).alias("_sx"), F.stddev_pop(y).alias("_sy"))
     r = F.when((F.col("n") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0),
@@ -241,12 +244,12 @@ def _auc_from_counts(counts: DataFrame, subset_cols) -> DataFrame:
 
 
 def confusion_matrix(df: DataFrame, score: str, label: str, threshold, subset_cols=(),
-                     group: str | None = None) -> DataFrame:
+                     group: str | None = None, overall: bool = True) -> DataFrame:
     """2 x 2 counts with predicted 1 when score > threshold strictly (the labelling rule)."""
     s, y = F.col(score), F.col(label)
     h = threshold if not isinstance(threshold, (int, float)) else F.lit(float(threshold))
     pos = s > h
-    grouped = _overall_rollup(df, subset_cols, group)
+    grouped = _overall_rollup(df, subset_cols, group, overall)
     return grouped.agg(
         F.count_if(pos & (y == 1)).alias("tp"), F.count_if(pos & (y == 0)).alias("fp"),
         F.count_if(~pos & (y == 1)).alias("fn"), F.count_if(~pos & (y == 0)).alias("tn"))
@@ -297,3 +300,11 @@ def iou_from_counts(tp, fp, fn):
     """Jaccard index of the positive class, NULL when the denominator is 0."""
     d = tp + fp + fn
     return F.when(d > 0, tp.cast("double") / d.cast("double"))
+
+
+def with_roi_subsets(df: DataFrame, roi: str = "roi", out: str = "subset") -> DataFrame:
+    """Tags every row with subset ``all`` and repeats region-of-interest rows with subset
+    ``roi``, so one grouped pass reports both."""
+    tags = F.when(F.coalesce(F.col(roi), F.lit(False)), F.array(F.lit("all"), F.lit("roi"))) \
+        .otherwise(F.array(F.lit("all")))
+    return df.withColumn(out, F.explode(tags))
