@@ -76,3 +76,29 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path below the shared checkpoint folder for one run of a job."""
     return os.path.join(checkpoint_root(spark), "slidekit", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes ``slidekit`` importable by Python workers (pandas UDFs and Arrow maps) by adding a
+    zip of the package to the SparkContext once.  Installations that already provide the
+    package on every executor can skip this by setting ``slidekit.ship=false``."""
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED or spark.conf.get("slidekit.ship", "true") == "false":
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="slidekit-pkg-"), "slidekit.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(out)
+    _SHIPPED.add(key)

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slidekit.session import ship_package
 from slidekit.sources.schemas import TABLES
 
 
@@ -25,6 +26,7 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        ship_package(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
