@@ -9,8 +9,8 @@ transpose.  Three exact steps keep that product small:
 2. An n-gram of a single document adds to no overlap, so only its number is kept.  Of the others,
    the rarest few are enough to meet every linked partner, again by the sizes.
 3. Overlaps are counted first with one document of each n-gram's column.  Documents it links form a
-   component, and later only pairs between components are counted.  Pairs whose sizes leave no room for the
-   required overlap are discarded before counting.
+   component, and later only pairs between components are counted.  Pairs are discarded before counting
+   where their sizes, or a short digest of what they share with others, leave no room for the overlap.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from slidekit.llm.text import Words, chunks, mix
 
 _STEPS = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 FILTER_BITS = 1 << 26
+PARITY = [f"p{i}" for i in range(8)]
 
 
 def ngram_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -164,9 +165,12 @@ def _bitmap(signs: DataFrame) -> np.ndarray:
     return out
 
 
-def _needed(a: Column, b: Column, percent: int) -> Column:
-    """The least overlap with which sets of sizes ``a`` and ``b`` reach the similarity."""
-    return F.ceil((a + b) * percent / (100 + percent) - 1e-9)
+def _room(percent: int) -> Column:
+    """Whether two sets can reach the similarity, by their sizes, the n-grams they share with any other
+    set, and the parities of these.  The second set's columns start with an underscore."""
+    apart = sum((F.bit_count(F.col(p).bitwiseXOR(F.col("_" + p))) for p in PARITY), F.lit(0))
+    most = F.least("shared", "_shared", (F.col("shared") + F.col("_shared") - apart) / 2)
+    return most * (100 + percent) >= (F.col("size") + F.col("_size")) * percent
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -182,20 +186,27 @@ def _links(grams: DataFrame, percent: int) -> DataFrame:
     """Edges between sets (``set``, ``size``, ``grams``) that join exactly those which links join."""
     cells = grams.select("set", "size", F.explode("grams").alias("gram"))
     columns = cells.groupBy("gram").count().filter("count > 1")
+    # The parity of the n-grams that fall on each of 512 bits: sets differ in at least as many n-grams as
+    # their parities differ in bits.
+    bit = F.expr("shiftleft(1L, cast(gram & 63 as int))")
+    word = F.expr("shiftright(gram, 6) & 7")
+    parity = [F.bit_xor(F.when(word == i, bit).otherwise(0)).alias(p) for i, p in enumerate(PARITY)]
     # By document: its n-grams that others have too, rarest first.
     sets = stored(cells.join(columns, "gram").groupBy("set", "size")
-                  .agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("c"))
-                  .select("set", "size", F.col("c.gram").alias("grams"))
+                  .agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("c"), *parity)
+                  .select("set", "size", F.col("c.gram").alias("grams"), *PARITY)
                   .filter(F.size("grams") * 100 >= F.col("size") * percent), "shared-grams")
     shared = F.size("grams")
     enough = (shared - F.ceil(F.col("size") * percent / 100 - 1e-9) + 1).cast("int")
-    rare = stored(sets.select("set", "size", shared.alias("shared"),
+    rare = stored(sets.select("set", "size", shared.alias("shared"), *PARITY,
                               F.explode(F.slice("grams", 1, enough)).alias("gram")), "rare-grams")
+    facts = ["set", "size", "shared", *PARITY]
+    # The hub of a column has the fewest n-grams of its own, and then the most in all.
     hubs = rare.groupBy("gram").agg(F.min(F.struct(
-        (F.col("size") - F.col("shared")).alias("own"), "set", "size", "shared")).alias("hub"))
-    room = F.least("shared", "hub.shared") >= _needed(F.col("size"), F.col("hub.size"), percent)
-    first = rare.join(hubs, "gram").filter((F.col("set") != F.col("hub.set")) & room).select(
-        F.col("set").alias("a"), F.col("hub.set").alias("b")).distinct()
+        (F.col("size") - F.col("shared")).alias("own"), (-F.col("size")).alias("rank"), *facts))
+        .alias("hub")).select("gram", *[F.col("hub." + c).alias("_" + c) for c in facts])
+    first = rare.join(hubs, "gram").filter((F.col("set") != F.col("_set")) & _room(percent)).select(
+        F.col("set").alias("a"), F.col("_set").alias("b")).distinct()
     links = stored(_linked(first, sets, percent), "links")
     parts = connected_components(links)
     placed = rare.join(parts.withColumnRenamed("node", "set"), "set", "left").withColumn(
@@ -203,11 +214,9 @@ def _links(grams: DataFrame, percent: int) -> DataFrame:
     open_columns = placed.groupBy("gram").agg(
         (F.min("component") != F.max("component")).alias("open")).filter("open").select("gram")
     rest = stored(placed.join(open_columns, "gram", "left_semi"), "open-grams")
-    other = rest.select("gram", *[F.col(c).alias("_" + c)
-                                  for c in ("set", "size", "shared", "component")])
-    room = F.least("shared", "_shared") >= _needed(F.col("size"), F.col("_size"), percent)
+    other = rest.select("gram", *[F.col(c).alias("_" + c) for c in [*facts, "component"]])
     later = rest.join(other, (rest["gram"] == other["gram"])
-                      & (F.col("component") < F.col("_component")) & room).select(
+                      & (F.col("component") < F.col("_component")) & _room(percent)).select(
         F.col("set").alias("a"), F.col("_set").alias("b")).distinct()
     return links.unionByName(_linked(later, sets, percent))
 
