@@ -112,7 +112,7 @@ def _features(sample: DataFrame) -> DataFrame:
 
 
 def fit_language_model(docs: DataFrame, text: str = "text", language: str = "lang",
-                       per_language: int = 600, max_languages: int = 256, dim: int = 16,
+                       per_language: int = 500, max_languages: int = 256, dim: int = 16,
                        epochs: int = 12, rate: float = 30.0, seed: int = 3) -> LanguageModel:
     """Trains on at most ``per_language`` texts of each of the ``max_languages`` most frequent labels.
 
@@ -131,12 +131,12 @@ def fit_language_model(docs: DataFrame, text: str = "text", language: str = "lan
     rng = np.random.default_rng(seed)
     label = found["lang"].map({name: i for i, name in enumerate(languages)}).to_numpy()
     held = np.arange(len(found)) % 5 == 4
-    embedding = rng.normal(0, 0.1, (BUCKETS, dim))
+    embedding = rng.normal(0, 0.1, (BUCKETS, dim)).astype(np.float32)
     weights = rng.normal(0, 0.1, (dim, len(languages)))
     bias = np.zeros(len(languages))
 
     def dense(rows: np.ndarray) -> np.ndarray:
-        x = np.zeros((len(rows), BUCKETS))
+        x = np.zeros((len(rows), BUCKETS), dtype=np.float32)
         for i, r in enumerate(rows):
             x[i, found["ids"][r]] = found["shares"][r]
         return x
@@ -153,7 +153,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", language: str = "lan
             back = error @ weights.T
             weights -= 0.1 * step * (hidden.T @ error)
             bias -= 0.01 * step * error.sum(axis=0)
-            embedding -= step * (x.T @ back)
+            embedding -= step * (x.T @ back.astype(np.float32))
     table = embedding @ weights
     check = np.flatnonzero(held) if held.any() else train
     logits = np.vstack([dense(part) @ table + bias
