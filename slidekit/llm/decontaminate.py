@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,27 +44,22 @@ class Windows:
 
     def scan(self, words: list[str]) -> tuple[list[tuple[int, int]], set[str]]:
         """Merged stretches of word positions covered by windows, and the items they come from."""
-        get = self.vocabulary.get
-        known = [get(w, -1) for w in words]
         hits: list[tuple[int, int]] = []
         items: set[str] = set()
-        if not self.by_length:
-            return hits, items
-        shortest = min(self.by_length)
-        start = 0
-        while start < len(known):
-            try:
-                end = known.index(-1, start)
-            except ValueError:
-                end = len(known)
-            if end - start >= shortest:
-                for length, table in self.by_length.items():
-                    for i in range(start, end - length + 1):
-                        found = table.get(tuple(known[i:i + length]))
-                        if found:
-                            hits.append((i, i + length))
-                            items |= found
-            start = end + 1
+        known = bytes(map(self.vocabulary.__contains__, words))
+        shortest = b"\1" * min(self.by_length, default=len(words) + 1)
+        start = known.find(shortest)
+        while start >= 0:
+            end = known.find(0, start)
+            end = len(known) if end < 0 else end
+            ids = [self.vocabulary[w] for w in words[start:end]]
+            for length, table in self.by_length.items():
+                for i in range(len(ids) - length + 1):
+                    found = table.get(tuple(ids[i:i + length]))
+                    if found:
+                        hits.append((start + i, start + i + length))
+                        items |= found
+            start = known.find(shortest, end)
         return merge(hits), items
 
 
@@ -108,9 +104,10 @@ def hit_words(docs: DataFrame, benchmark: DataFrame, text: str, item: str, item_
         def run(batches, table=table):
             for batch in batches:
                 counts, spans, items = [], [], []
-                for value, before, known in zip(batch.column(text), batch.column("_spans"),
-                                                batch.column("_items"), strict=True):
-                    words = WORD.findall((value.as_py() or "").translate(_LOWER))
+                for value, before, known in zip(pc.ascii_lower(batch.column(text)),
+                                                batch.column("_spans"), batch.column("_items"),
+                                                strict=True):
+                    words = WORD.findall(value.as_py() or "")
                     hits, found = table.value.scan(words)
                     if hits and len(before):
                         hits = merge(hits + [(x["start"], x["end"]) for x in before.as_py()])
