@@ -32,6 +32,13 @@ def _bucket_boundaries(df: DataFrame, order_col: str, n_rows: int,
     return sorted(set(b for b in bounds if b is not None and not math.isnan(b)))
 
 
+def join_same(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on equal keys, where null equals null."""
+    renamed = right.withColumnsRenamed({k: "_same_" + k for k in keys})
+    same = [F.col(k).eqNullSafe(F.col("_same_" + k)) for k in keys]
+    return left.join(renamed, same).drop(*["_same_" + k for k in keys])
+
+
 def running_totals(df: DataFrame, order_col: str, sum_cols=(), partition_cols=(),
                    descending: bool = False, tiebreak=(), n_rows: int | None = None,
                    rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
@@ -74,7 +81,7 @@ def running_totals(df: DataFrame, order_col: str, sum_cols=(), partition_cols=()
         F.coalesce(F.sum("_bn").over(wt), F.lit(0)).alias("_off_n"),
         *[F.coalesce(F.sum(f"_bs_{c}").over(wt), F.lit(0)).alias(f"_off_{c}") for c in sum_cols])
 
-    out = local.join(offsets, [*partition_cols, "_bkt"], "inner")
+    out = join_same(local, offsets, [*partition_cols, "_bkt"])
     out = out.withColumn("_index", F.col("_off_n") + F.col("_lidx"))
     for c in sum_cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_off_{c}") + F.col(f"_lcum_{c}"))
@@ -91,4 +98,4 @@ def average_ranks(df: DataFrame, value_col: str, group_cols=(), out: str = "rank
     ranked = running_totals(counts, value_col, ["_cnt"], group_cols)
     ranked = ranked.select(*group_cols, value_col,
                            (F.col("cum__cnt") - (F.col("_cnt") - 1) / 2.0).alias(out))
-    return df.join(ranked, [*group_cols, value_col], "inner")
+    return join_same(df, ranked, [*group_cols, value_col])

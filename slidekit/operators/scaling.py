@@ -10,12 +10,11 @@ rows).  Population std, NaN skipped, and a scale of 1 where the std is 0 or unde
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slidekit.functions.arrays import is_missing
+from slidekit.sources.tables import path_exists
 
 
 def _exploded(df: DataFrame, features: str, keys) -> DataFrame:
@@ -49,7 +48,8 @@ def pack_by_position(df: DataFrame, keys, value: str, out: str) -> DataFrame:
 def apply_group_scales(df: DataFrame, scales: DataFrame, group: str = "slide_id",
                        features: str = "features", out: str = "features") -> DataFrame:
     """Divides each feature by its group's scale; NaN stays NaN.  ``scales`` is the long table of
-    :func:`fit_group_scales`.  Rows of groups without stored scales are dropped."""
+    :func:`fit_group_scales`.  Rows of groups without scales are dropped; :func:`with_missing_scales`
+    adds those."""
     packed = pack_by_position(scales, [group], "scale", "_scales")
     return df.join(packed, group, "inner").withColumn(
         out, F.zip_with(F.col(features), F.col("_scales"), lambda v, s: v / s)).drop("_scales")
@@ -110,10 +110,15 @@ def fit_or_load_group_scales(spark: SparkSession, df: DataFrame, store: str, par
 
 
 def _read_store(spark: SparkSession, store: str, params: str, group: str):
-    if not os.path.exists(store) and not store.startswith(("s3", "hdfs", "gs", "abfs")):
-        return None
-    try:
-        df = spark.read.parquet(store)
-    except Exception:
+    if not path_exists(spark, store):
         return None
+    df = spark.read.schema(f"pos int, scale double, n_values long, params string, {group} string") \
+        .parquet(store)
     return df.filter(F.col("params") == F.lit(params)).select(group, "pos", "scale", "n_values")
+
+
+def with_missing_scales(df: DataFrame, scales: DataFrame, group: str = "slide_id",
+                        features: str = "features") -> DataFrame:
+    """The given scales, and scales fitted to the rows of ``df`` for groups that have none."""
+    unseen = df.join(scales.select(group).distinct(), group, "left_anti")
+    return scales.unionByName(fit_group_scales(unseen, group, features))

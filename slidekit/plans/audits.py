@@ -71,9 +71,10 @@ def duplicate_coordinate_audit(spark: SparkSession, root: str) -> DataFrame:
 def late_spectra_report(spark: SparkSession, root: str) -> DataFrame:
     s = tables(spark, root).spectra
     lag = _lag_seconds("acq_ts", "load_ts")
-    return s.groupBy("slide_id", F.to_date("acq_ts").alias("acq_date")).agg(
+    in_utc = F.to_utc_timestamp("acq_ts", F.current_timezone())
+    return s.groupBy("slide_id", F.to_date(in_utc).alias("acq_date")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(lag > F.lit(24 * 3600)).alias("n_late"),
+        F.count_if(F.col("load_ts") > F.col("acq_ts") + F.expr("INTERVAL 24 HOURS")).alias("n_late"),
         F.max(lag).alias("max_lag_seconds"))
 
 

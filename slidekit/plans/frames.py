@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slidekit.functions.arrays import array_log1p, as_doubles, count_missing, has_missing
+from slidekit.functions.arrays import array_log1p, as_doubles, has_missing
 from slidekit.functions.arrays import is_missing
 from slidekit.functions.targets import binarize, transform_target as target_transform
 from slidekit.operators.aggregates import feature_statistics
@@ -15,11 +15,12 @@ from slidekit.operators.current import (current_annotations, current_latent, cur
 from slidekit.operators.prep import (defect_free_by_density, defect_free_by_flag,
                                      drop_columns_matching, drop_contaminants, drop_incomplete,
                                      kept_positions, roi_by_density, roi_by_flag)
-from slidekit.operators.scaling import (fit_or_load_group_scales, scale_by_group,
+from slidekit.operators.scaling import (fit_group_scales, fit_or_load_group_scales, scale_by_group,
                                         scale_global as standardize)
 from slidekit.operators.split import split_rows
 from slidekit.plans.common import HIGH_DENSITY, LATENT_LENGTH, assembled, tables
 from slidekit.session import scratch_dir
+from slidekit.sources.sinks import write_parquet
 
 
 def assemble_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -145,9 +146,13 @@ def prepared_frame(df: DataFrame, scales: DataFrame | None = None, fraction: flo
     return split_rows(df, fraction, seed, rounding)
 
 
-def prepare_training_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The model-ready frame: scaled, complete, log-transformed, sqrt target, split."""
-    return prepared_frame(assembled(spark, root)).select(
+def prepare_training_frame(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The model-ready frame: scaled, complete, log-transformed, sqrt target, split.  The per-slide
+    scales are kept in ``store``, for scoring."""
+    frame = assembled(spark, root)
+    path = f"{store or scratch_dir(spark, 'training-frame')}/scales"
+    write_parquet(fit_group_scales(frame), path)
+    return prepared_frame(frame, spark.read.parquet(path)).select(
         "pixel_id", "slide_id", "features", "label", "is_validation")
 
 
@@ -161,7 +166,3 @@ def fit_or_load_slide_scales(spark: SparkSession, root: str, store: str | None =
     params = "std=population;center=false;missing=skip;rows=current_valid_spectra"
     return fit_or_load_group_scales(spark, spec, store, params).select(
         "slide_id", "pos", "scale", "n_values")
-
-
-def missing_cells(df: DataFrame, features: str = "features"):
-    return count_missing(features)

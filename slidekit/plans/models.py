@@ -20,20 +20,17 @@ from slidekit.models.nets import funnel_widths
 from slidekit.models.trainer import TrainConfig
 from slidekit.operators import metrics as M
 from slidekit.operators.aggregates import class_balance, exact_quantiles, paired_histogram
-from slidekit.operators.current import drop_excluded
-from slidekit.operators.prep import drop_defects, drop_incomplete
+from slidekit.operators.prep import drop_incomplete
 from slidekit.operators.scaling import (apply_global_moments, apply_group_scales,
-                                        fit_global_moments, fit_group_scales)
+                                        fit_global_moments, fit_group_scales,
+                                        with_missing_scales)
 from slidekit.operators.split import split_rows
 from slidekit.plans.common import HIGH_DENSITY, assembled, tables
 from slidekit.plans.frames import latent_frame
 from slidekit.session import scratch_dir
 from slidekit.sources.folders import scorable_slides
 from slidekit.sources.sinks import write_csv, write_parquet
-
-
-def _exists(path: str) -> bool:
-    return os.path.exists(path)
+from slidekit.sources.tables import path_exists
 
 
 # --- linear -----------------------------------------------------------------------------
@@ -113,13 +110,13 @@ def score_mlp_density_regressor(spark: SparkSession, root: str, store: str | Non
     defective pixels removed) and reports (R^2, Pearson, Spearman with p-values for all and
     lesion rows, paired histogram, per-slide 99th-percentile limits)."""
     store = store or scratch_dir(spark, "mlp-regressor")
-    if not _exists(os.path.join(store, "model")):
+    if not path_exists(spark, os.path.join(store, "model")):
         train_mlp_density_regressor(spark, root, store)
     model = DenseModel.load(spark, os.path.join(store, "model"))
     scales = spark.read.parquet(os.path.join(store, "scales"))
     frame = assembled(spark, root, ["density_defects", "density_lesion"])
     frame = frame.join(_scorable(spark, root), "slide_id", "left_semi")
-    rows = regressor_rows(frame, scales)
+    rows = regressor_rows(frame, with_missing_scales(frame, scales))
     scored = model.transform(rows, out="_raw").withColumn(
         "predicted_density_cd8", inverse_target("_raw", "sqrt"))
     out = scored.select("pixel_id", "slide_id", "x", "y", F.col("target").alias("density_cd8"),
@@ -181,7 +178,7 @@ def score_mlp_high_density_classifier(spark: SparkSession, root: str, store: str
     (or ``threshold`` overrides it) and applied to every row; writes the labelled pixels and the
     classification reports."""
     store = store or scratch_dir(spark, "mlp-classifier")
-    if not _exists(os.path.join(store, "model")):
+    if not path_exists(spark, os.path.join(store, "model")):
         train_mlp_high_density_classifier(spark, root, store)
     model = DenseModel.load(spark, os.path.join(store, "model"))
     df = latent_frame(spark, root).join(_scorable(spark, root), "slide_id", "left_semi")
@@ -208,11 +205,3 @@ def score_mlp_high_density_classifier(spark: SparkSession, root: str, store: str
     spark.createDataFrame([(h,)], "threshold double").write.mode("overwrite").parquet(
         os.path.join(folder, "threshold"))
     return out
-
-
-def drop_defective(df: DataFrame) -> DataFrame:
-    return drop_defects(df, "defect")
-
-
-def excluded_removed(df: DataFrame, slides: DataFrame) -> DataFrame:
-    return drop_excluded(df, slides)

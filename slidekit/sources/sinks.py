@@ -13,9 +13,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slidekit.sources.tables import path_exists
+
+# An overwrite replaces the table, partitions that the new rows lack included, whatever the session says.
+WHOLE_TABLE = ("partitionOverwriteMode", "static")
+
 
 def write_parquet(df: DataFrame, path: str, partition_by=(), mode: str = "overwrite") -> None:
-    w = df.write.mode(mode)
+    w = df.write.mode(mode).option(*WHOLE_TABLE)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -26,16 +31,16 @@ def write_csv(df: DataFrame, path: str) -> None:
     them) and belong in the Parquet copy."""
     flat = [f.name for f in df.schema.fields if not f.dataType.typeName() in ("array", "map",
                                                                                "struct")]
-    df.select(*flat).write.mode("overwrite").option("header", True).csv(path)
+    df.select(*flat).write.mode("overwrite").option(*WHOLE_TABLE).option("header", True).csv(path)
 
 
 def write_predictions(df: DataFrame, folder: str, run_col: str = "slide_id") -> None:
     """Scored observations per run: CSV with a header (partitioned by run) and a Parquet copy."""
     flat = [f.name for f in df.schema.fields if not f.dataType.typeName() in ("array", "map",
                                                                                "struct")]
-    df.select(*flat).write.mode("overwrite").option("header", True).partitionBy(run_col) \
-        .csv(os.path.join(folder, "csv"))
-    df.write.mode("overwrite").partitionBy(run_col).parquet(os.path.join(folder, "parquet"))
+    df.select(*flat).write.mode("overwrite").option(*WHOLE_TABLE).option("header", True) \
+        .partitionBy(run_col).csv(os.path.join(folder, "csv"))
+    df.write.mode("overwrite").option(*WHOLE_TABLE).partitionBy(run_col).parquet(os.path.join(folder, "parquet"))
 
 
 BUCKET = "_bucket"
@@ -58,7 +63,7 @@ def merge_by_key(spark: SparkSession, table: str, batch: DataFrame, key: str, ve
     batch = _with_bucket(batch, key, buckets)
     order = [F.col(version).desc(), *[F.col(c).desc() for c in tiebreak], F.col("_src").asc()]
     incoming = _latest(batch.withColumn("_src", F.lit(1)), key, order)
-    exists = os.path.exists(table)
+    exists = path_exists(spark, table)
     if exists:
         touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
         old = spark.read.parquet(table).filter(F.col(BUCKET).isin(touched))
@@ -74,7 +79,7 @@ def merge_by_key(spark: SparkSession, table: str, batch: DataFrame, key: str, ve
         spark.read.parquet(staging).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table)
         return {"inserted": st["inserted"], "updated": st["updated"]}
-    incoming.drop("_src").write.mode("overwrite").partitionBy(BUCKET).parquet(table)
+    incoming.drop("_src").write.mode("overwrite").option(*WHOLE_TABLE).partitionBy(BUCKET).parquet(table)
     return {"inserted": spark.read.parquet(table).count(), "updated": 0}
 
 

@@ -14,6 +14,12 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system its path names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Reads one table with its declared schema (no inference); column pruning and filters reach
     the Parquet scan."""
