@@ -112,7 +112,7 @@ def _features(sample: DataFrame) -> DataFrame:
 
 
 def fit_language_model(docs: DataFrame, text: str = "text", language: str = "lang",
-                       per_language: int = 500, max_languages: int = 256, dim: int = 16,
+                       per_language: int = 300, max_languages: int = 256, dim: int = 16,
                        epochs: int = 12, rate: float = 30.0, seed: int = 3) -> LanguageModel:
     """Trains on at most ``per_language`` texts of each of the ``max_languages`` most frequent labels.
 

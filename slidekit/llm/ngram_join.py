@@ -28,7 +28,7 @@ from slidekit.llm.storage import sent_if_small, stored
 from slidekit.llm.text import Words, chunks, mix
 
 _STEPS = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 24
 PARITY = [f"p{i}" for i in range(8)]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slidekit.session import scratch_dir
 
-MAX_SENT_ROWS = 1_000_000
+MAX_SENT_ROWS = 500_000
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
