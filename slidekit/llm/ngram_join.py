@@ -4,8 +4,8 @@ The overlaps of all documents are the product of the sparse document by n-gram m
 transpose.  Three exact steps keep that product small:
 
 1. The n-gram axis is cut into blocks.  The sizes of two linked documents bound the number of n-grams in
-   which they differ, and with one block more than that bound they agree in a whole block.  Only documents
-   that share a block with another go on.
+   which they differ.  With more blocks than that they agree in whole blocks, and in how many follows from
+   the sizes too.  Only documents that have so many blocks in common with others go on.
 2. An n-gram of a single document adds to no overlap, so only its number is kept.  Of the others,
    the rarest few are enough to meet every linked partner, again by the sizes.
 3. Overlaps are counted first with one document of each n-gram's column.  Documents it links form a
@@ -97,12 +97,14 @@ class Blocks:
         count = differing + 1 + spare
         return (np.arange(1, count, dtype=np.float64) * (2.0**64 / count)).astype(np.uint64), spare
 
-    def signatures(self, grams: np.ndarray) -> np.ndarray:
-        """A number for the content of each block, for both cuts the document takes part in.
+    def signatures(self, grams: np.ndarray) -> list[tuple[np.ndarray, int]]:
+        """For each cut the document takes part in, a number for the content of each block, and how many of
+        these numbers any linked document with other n-grams has too; that is at least one.
 
         Two documents of which one has no more empty blocks than are spared agree in a block that is not
         empty.  Those with more also give their empty blocks."""
-        band = self.band(len(grams))
+        size = len(grams)
+        band = self.band(size)
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(grams), dtype=np.uint64)))
         out = []
         for cut in (band, band - 1):
@@ -115,8 +117,13 @@ class Blocks:
             names = (np.arange(len(content), dtype=np.uint64) + np.uint64(cut << 32)) * _STEPS[20]
             empty = places[1:] == places[:-1]
             signs = mix(content * _STEPS[21] + names)
-            out.append(signs if empty.sum() > spare else signs[~empty])
-        return np.concatenate(out) if out else np.zeros(0, np.uint64)
+            # In the lower cut the linked document is the smaller one, and below this one's band.
+            partner = 100 * size // self.percent if cut == band else self.first_size(band) - 1
+            differing = min((size + partner) * (100 - self.percent) // (100 + self.percent),
+                            len(content) - 1 - spare)
+            common = len(content) - differing - min(int(empty.sum()), spare)
+            out.append((signs if empty.sum() > spare else signs[~empty], common))
+        return out
 
 
 def _read_sets(docs: DataFrame, size: int, kind: str, row) -> DataFrame:
@@ -144,9 +151,9 @@ def _signature_rows(docs: DataFrame, size: int, blocks: Blocks) -> DataFrame:
         for batch in chunks(batches, "text"):
             signs, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for grams in ngram_sets(batch.column("text"), size):
-                if len(grams):
-                    signs.append(blocks.signatures(grams))
-                    owners.append(np.full(len(signs[-1]), set_id(grams)))
+                for found, _ in blocks.signatures(grams) if len(grams) else []:
+                    signs.append(found)
+                    owners.append(np.full(len(found), set_id(grams)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(signs).view(np.int64)), pa.array(np.concatenate(owners))],
                 ["sign", "set"])
@@ -240,16 +247,24 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     def describe(grams: np.ndarray) -> tuple:
         if not len(grams):
-            return None, 0, []
-        found = blocks.signatures(grams)
-        at = found & np.uint64(FILTER_BITS - 1)
-        hit = (bits.value[(at >> np.uint64(5)).astype(np.int64)]
-               >> (at & np.uint64(31)).astype(np.uint32)) & np.uint32(1)
-        return set_id(grams), len(grams), found[hit == 1].view(np.int64)
-
-    known = stored(_read_sets(rows, size, "set long, size long, signs array<long>", describe), "sets")
-    found = (known.select("set", F.explode("signs").alias("sign")).distinct()
-             .join(signs, "sign", "left_semi").select("set").distinct())
+            return None, 0, [], 0, [], 0
+        cuts = []
+        for found, common in blocks.signatures(grams):
+            at = found & np.uint64(FILTER_BITS - 1)
+            hit = (bits.value[(at >> np.uint64(5)).astype(np.int64)]
+                   >> (at & np.uint64(31)).astype(np.uint32)) & np.uint32(1)
+            cuts += [found[hit == 1].view(np.int64) if hit.sum() >= common else [], common]
+        return set_id(grams), len(grams), *cuts, *[[], 0] * (2 - len(cuts) // 2)
+
+    known = stored(_read_sets(rows, size, "set long, size long, signs_0 array<long>, common_0 long, "
+                              "signs_1 array<long>, common_1 long", describe), "sets")
+    cuts = F.array(*[F.struct(F.lit(i).alias("cut"), F.col(f"common_{i}").alias("common"),
+                              F.col(f"signs_{i}").alias("signs")) for i in range(2)])
+    found = (known.select("set", F.explode(cuts).alias("c"))
+             .select("set", "c.cut", "c.common", F.explode("c.signs").alias("sign")).distinct()
+             .join(signs, "sign", "left_semi")
+             .groupBy("set", "cut", "common").count().filter("count >= common")
+             .select("set").distinct())
     least = known.filter("set is not null").groupBy("set").agg(F.min("id").alias("least"))
     wanted = stored(least.join(found, "set").select(F.col("least").alias("id")).distinct(), "candidates")
     grams = _read_sets(rows.join(sent_if_small(wanted), "id", "left_semi"), size,

@@ -3,12 +3,13 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from slidekit.llm.components import connected_components
 from slidekit.llm.exact_dedup import drop_exact_duplicates, exact_groups
-from slidekit.llm.ngram_join import drop_near_duplicates, near_duplicate_groups
+from slidekit.llm.ngram_join import Blocks, drop_near_duplicates, near_duplicate_groups
 
 DOC = "doc_id long, text string"
 
@@ -83,6 +84,27 @@ def test_near_duplicates_match_brute_force(spark, size, percent):
     assert got == brute_force(texts, size, percent)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_linked_sets_agree_in_the_promised_number_of_blocks(percent):
+    draw = np.random.default_rng(1)
+    blocks, linked = Blocks(percent), 0
+    for _ in range(4000):
+        size = int(np.exp(draw.uniform(0, 7)))
+        values = draw.integers(0, 2**64, 2 * size, dtype=np.uint64)
+        lost, added = draw.integers(0, size // 4 + 1, 2)
+        a, b = np.unique(values[:size]), np.unique(values[lost:size + added])
+        both = len(np.intersect1d(a, b))
+        union = len(a) + len(b) - both
+        if both == union or 100 * both < percent * union:
+            continue
+        linked += 1
+        for one, other in ((a, b), (b, a)):
+            theirs = np.concatenate([found for found, _ in blocks.signatures(other)])
+            assert any(np.isin(found, theirs).sum() >= common > 0
+                       for found, common in blocks.signatures(one))
+    assert linked > 100
+
+
 def test_dropping_near_copies_leaves_other_documents_alone(spark):
     text = " ".join(f"t{i}" for i in range(80))
     docs = spark.createDataFrame(
