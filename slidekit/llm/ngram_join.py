@@ -29,6 +29,7 @@ from slidekit.llm.text import Words, chunks, mix
 
 _STEPS = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 FILTER_BITS = 1 << 24
+SLICE_BYTES = 1 << 18  # of text at a time; working arrays take many times that
 PARITY = [f"p{i}" for i in range(8)]
 
 
@@ -133,7 +134,7 @@ def _read_sets(docs: DataFrame, size: int, kind: str, row) -> DataFrame:
     kinds = [types[f.strip().split(" ")[1]] for f in kind.split(",")]
 
     def run(batches):
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", SLICE_BYTES):
             found = [row(s) for s in ngram_sets(batch.column("text"), size)]
             keep = [i for i, x in enumerate(found) if x is not None]
             columns = [pa.array([found[i][c] for i in keep], t) for c, t in enumerate(kinds)]
@@ -148,7 +149,7 @@ def _signature_rows(docs: DataFrame, size: int, blocks: Blocks) -> DataFrame:
     """``sign`` and ``set`` for every block of every document."""
 
     def run(batches):
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", SLICE_BYTES):
             signs, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for grams in ngram_sets(batch.column("text"), size):
                 for found, _ in blocks.signatures(grams) if len(grams) else []:

@@ -46,7 +46,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse modulo 2**64."""
     have = _powers.get("up")
     if have is None or len(have) < n:
-        size = max(n, 2 * CHUNK_BYTES)
+        size = n + n // 4
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
             table = np.full(size, base, dtype=np.uint64)
             table[0] = 1
