@@ -182,11 +182,14 @@ def _room(percent: int) -> Column:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets reach the similarity, by counting their overlap."""
+    """The pairs ``a``, ``b`` whose sets reach the similarity, by counting their overlap.
+
+    Files understate the size of n-gram arrays and parities, which repeat a lot, so here and below the
+    joins that carry them are sorted: Spark would otherwise broadcast tables many times its limit."""
     left = sets.select(F.col("set").alias("a"), F.col("size").alias("na"), F.col("grams").alias("ga"))
     right = sets.select(F.col("set").alias("b"), F.col("size").alias("nb"), F.col("grams").alias("gb"))
     overlap = F.size(F.array_intersect("ga", "gb"))
-    return pairs.join(left, "a").join(right, "b").filter(
+    return pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").filter(
         (overlap * (100 + percent) >= (F.col("na") + F.col("nb")) * percent)).select("a", "b")
 
 
@@ -213,7 +216,7 @@ def _links(grams: DataFrame, percent: int) -> DataFrame:
     hubs = rare.groupBy("gram").agg(F.min(F.struct(
         (F.col("size") - F.col("shared")).alias("own"), (-F.col("size")).alias("rank"), *facts))
         .alias("hub")).select("gram", *[F.col("hub." + c).alias("_" + c) for c in facts])
-    first = rare.join(hubs, "gram").filter((F.col("set") != F.col("_set")) & _room(percent)).select(
+    first = rare.join(hubs.hint("merge"), "gram").filter((F.col("set") != F.col("_set")) & _room(percent)).select(
         F.col("set").alias("a"), F.col("_set").alias("b")).distinct()
     links = stored(_linked(first, sets, percent), "links")
     parts = connected_components(links)
@@ -223,7 +226,7 @@ def _links(grams: DataFrame, percent: int) -> DataFrame:
         (F.min("component") != F.max("component")).alias("open")).filter("open").select("gram")
     rest = stored(placed.join(open_columns, "gram", "left_semi"), "open-grams")
     other = rest.select("gram", *[F.col(c).alias("_" + c) for c in [*facts, "component"]])
-    later = rest.join(other, (rest["gram"] == other["gram"])
+    later = rest.join(other.hint("merge"), (rest["gram"] == other["gram"])
                       & (F.col("component") < F.col("_component")) & _room(percent)).select(
         F.col("set").alias("a"), F.col("_set").alias("b")).distinct()
     return links.unionByName(_linked(later, sets, percent))
