@@ -8,9 +8,11 @@ where products can exceed 64 bits) until the last division."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from slidekit.functions.special import p_value_udf
 from slidekit.operators.ranks import average_ranks, running_totals
@@ -202,34 +204,34 @@ def roc_auc(df: DataFrame, score: str, label: str, subset_cols=()) -> DataFrame:
     ties counting half.  NULL when a class is absent.  Returns ``subset..., n_pos, n_neg, auc``.
     Pair counts are summed as decimals, since they exceed 64 bits on large inputs."""
     subset_cols = list(subset_cols)
-    return _auc_from_counts(score_counts(df, score, label, subset_cols), subset_cols)
+    counts = score_counts(df, score, label, subset_cols)
+    return _auc_from_totals(running_totals(counts, "s", ["n_neg"], subset_cols), subset_cols)
 
 
 def approx_roc_auc(df: DataFrame, score: str, label: str, n_bins: int = 2000,
-                   accuracy: int = 20000) -> DataFrame:
+                   accuracy: int = 20000, subset_cols=()) -> DataFrame:
     """ROC area from a histogram whose edges are approximate quantiles of the negative scores.
-    Each edge value is a bin of its own and each open interval between edges holds about
-    1/``n_bins`` of the negatives, so counting within-bin pairs as ties moves the area by at most
-    about 1/(2 ``n_bins``).  One sketch pass, a binary-search bucketing (``Bucketizer``) and a
-    bounded aggregate over at most 2 ``n_bins`` bins.  Returns ``n_pos, n_neg, auc``."""
-    s, y = F.col(score).cast("double"), F.col(label)
+    Each edge value is a bin of its own and each open interval between edges holds at most about
+    1/``n_bins`` of a subset's negatives, so counting within-bin pairs as ties moves the area by at most
+    about 1/(2 ``n_bins``).  All subsets share the edges of each, so there should be few: one sketch pass
+    and one histogram pass serve them together.  Returns ``subset..., n_pos, n_neg, auc``."""
+    subset_cols = list(subset_cols)
+    rows = df.select(*subset_cols, F.col(score).cast("double").alias("_s"), F.col(label).alias("_y"))
     probs = [i / n_bins for i in range(1, n_bins)]
-    edges = df.filter(y == 0).agg(F.percentile_approx(s, probs, accuracy).alias("e")).first()["e"]
-    edges = sorted(set(e for e in (edges or []) if e is not None))
-    splits = [-float("inf"), *edges, float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_s", outputCol="_j", handleInvalid="keep") \
-        .transform(df.select(s.alias("_s"), y.alias("_y")))
-    j = F.col("_j").cast("int")
-    lower = F.element_at(F.array(*[F.lit(v) for v in splits]), j + 1)
-    binned = bucketed.withColumn("_bin", F.lit(2) * j + F.when(F.col("_s") == lower, 0)
-                                 .otherwise(1))
-    counts = binned.groupBy(F.col("_bin").alias("s")).agg(
+    found = rows.filter("_y = 0").groupBy(*subset_cols).agg(
+        F.percentile_approx("_s", probs, accuracy).alias("e")).collect()
+    edges = np.array([e for r in found for e in r["e"] or []], dtype=np.float64)
+    edges = edges[~np.isnan(edges)]
+    splits = np.unique(np.concatenate(([-np.inf, 0, np.inf], edges, np.nextafter(edges, np.inf))))
+    binned = Bucketizer(splits=splits.tolist(), inputCol="_s", outputCol="s",
+                        handleInvalid="keep").transform(rows)
+    counts = binned.groupBy(*subset_cols, "s").agg(
         F.count_if(F.col("_y") == 1).alias("n_pos"), F.count_if(F.col("_y") == 0).alias("n_neg"))
-    return _auc_from_counts(counts, [])
+    up_to = Window.partitionBy(*(subset_cols or [F.lit(0)])).orderBy("s")
+    return _auc_from_totals(counts.withColumn("cum_n_neg", F.sum("n_neg").over(up_to)), subset_cols)
 
 
-def _auc_from_counts(counts: DataFrame, subset_cols) -> DataFrame:
-    cum = running_totals(counts, "s", ["n_neg"], subset_cols)
+def _auc_from_totals(cum: DataFrame, subset_cols) -> DataFrame:
     dec = "decimal(38,0)"
     below = (F.col("cum_n_neg") - F.col("n_neg")).cast(dec)
     pairs = F.col("n_pos").cast(dec) * (F.lit(2).cast(dec) * below + F.col("n_neg").cast(dec))

@@ -224,6 +224,23 @@ def test_approx_auc_close(spark):
     assert abs(exact - approx) <= 0.005
 
 
+def test_approx_auc_of_subsets(spark):
+    rng = np.random.default_rng(6)
+    rows = [("wide", int(y), float(np.round(rng.normal(y * 50, 60), 1))) for y in rng.integers(0, 2, 2000)]
+    rows += [("narrow", int(y), float(np.round(rng.normal(y / 1000, 0.001), 4)))
+             for y in rng.integers(0, 2, 2000)]
+    rows += [("one class", 1, 0.5), ("one class", 1, 0.7)]
+    df = spark.createDataFrame(rows, "part string, y int, s double")
+    exact = {r["part"]: r for r in M.roc_auc(df, "s", "y", ["part"]).collect()}
+    approx = {r["part"]: r for r in M.approx_roc_auc(df, "s", "y", 200, subset_cols=["part"]).collect()}
+    assert exact.keys() == approx.keys() and approx["one class"]["auc"] is None
+    for part, row in approx.items():
+        assert (row["n_pos"], row["n_neg"]) == (exact[part]["n_pos"], exact[part]["n_neg"])
+        assert row["auc"] is None or abs(row["auc"] - exact[part]["auc"]) <= 0.005
+    no_negatives = df.filter("part = 'one class'")
+    assert M.approx_roc_auc(no_negatives, "s", "y").first()["auc"] is None
+
+
 def test_classification_report_zero_division(spark):
     cm = spark.createDataFrame([("all", 0, 0, 3, 5)], "subset string, tp long, fp long, fn long, "
                                                       "tn long")
