@@ -78,7 +78,10 @@ _WORD = "|".join(DIGIT_WORDS)
 _ODD = re.compile(rf"[{_INVISIBLE}\uff01-\uff5e{''.join(LOOKALIKES)}]|(?![0-9])\d")
 _SPELLED = re.compile(rf"(?i)(?:{_WORD})(?:[ .-]+(?:dot[ .-]+)?(?:{_WORD}))+(?![a-z])")
 _BRACKETED = re.compile(r"(?i)\s*+[(\[{<]\s*+(at|dot)\s*+[)\]}>]\s*+")
-_SPOKEN = re.compile(r"(?i)(?<=[a-z0-9_%+-]) +at +[a-z0-9-]++(?: +dot +[a-z0-9-]++)+")
+_HOST = r"[a-z0-9-]++(?:\.[a-z0-9-]++)*+"
+# The names before are taken whether an address follows or not, so that no chain of them is read twice.
+_SPOKEN = re.compile(rf"(?i)(?<=[a-z0-9_%+-])(?=[ @])(?: +dot +(?!at )[a-z0-9._%+-]++)*+"
+                     rf"(?P<host> +at +{_HOST}(?: +dot +{_HOST})++|@{_HOST}(?: +dot +{_HOST})*+)?")
 _JOINT = re.compile(r"(?i) +(at|dot) +")
 _SIGN = {"at": "@", "dot": "."}
 Edit = tuple[int, int, str]
@@ -97,13 +100,17 @@ def _plain_characters(text: str) -> list[Edit]:
     return edits
 
 
-def _signs(text: str) -> list[Edit]:
-    """``(at)`` and ``[dot]`` as signs, and ``name at host dot com`` without brackets."""
-    edits = [(*m.span(), _SIGN[m[1].lower()]) for m in _BRACKETED.finditer(text)]
-    if " dot " in text.lower():
-        edits += [(m.start() + j.start(), m.start() + j.end(), _SIGN[j[1].lower()])
-                  for m in _SPOKEN.finditer(text) for j in _JOINT.finditer(m[0])]
-    return edits
+def _bracketed_signs(text: str) -> list[Edit]:
+    """``(at)`` and ``[dot]`` as signs."""
+    return [(*m.span(), _SIGN[m[1].lower()]) for m in _BRACKETED.finditer(text)]
+
+
+def _spoken_signs(text: str) -> list[Edit]:
+    """``first dot last at host dot com`` with signs; either side of a written ``@`` may be spoken too."""
+    if " dot " not in text.lower():
+        return []
+    return [(m.start() + j.start(), m.start() + j.end(), _SIGN[j[1].lower()])
+            for m in _SPOKEN.finditer(text) if m["host"] for j in _JOINT.finditer(m[0])]
 
 
 def _spelled_digits(text: str) -> list[Edit]:
@@ -156,20 +163,37 @@ class Rewritten:
 
 
 def find_disguised(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that show only after rewriting and overlap none of ``plain``."""
+    """Identifiers that show only after rewriting.  A part of one may stand in ``plain``, as where only the
+    first letter of an address is disguised; those that lie within a plain one of their kind are left out."""
     new = Rewritten(text)
-    for step in ((_plain_characters,) if not text.isascii() else ()) + (_signs, _spelled_digits):
+    for step in ((_plain_characters,) if not text.isascii() else ()) + (
+            _bracketed_signs, _spoken_signs, _spelled_digits):
         new.apply(step(new.text))
     if not new.layers:
         return []
     found = []
     for kind, a, b in find_plain(new.text):
         start, end, edited = new.source(a, b)
-        if edited and all(end <= s or start >= e for _, s, e in plain):
+        if edited and not any(k == kind and s <= start and end <= e for k, s, e in plain):
             found.append((kind, start, end))
     return found
 
 
+def merge_overlaps(spans: list[Span]) -> list[Span]:
+    """Stretches covered by overlapping spans, in text order, each with the kind of its longest span."""
+    out: list[Span] = []
+    longest = 0
+    for kind, a, b in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if out and a < out[-1][2]:
+            before, start, end = out[-1]
+            out[-1] = (kind if b - a > longest else before, start, max(end, b))
+            longest = max(longest, b - a)
+        else:
+            out.append((kind, a, b))
+            longest = b - a
+    return out
+
+
 def _joined(spans: list[Span]) -> str:
     ordered = sorted(set(spans), key=lambda s: (KINDS.index(s[0]), s[1], s[2]))
     return ",".join(f"{k}:{a}:{b}" for k, a, b in ordered)
@@ -180,7 +204,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     Returns the key, ``plain`` (spans that stand undisguised) and ``spans`` (those and the disguised
     ones), each as ``kind:start:end`` joined by commas: code points from 0, end exclusive, by kind and
-    then start.  Null and empty texts have none.  Repeated rows are searched each for itself.
+    then start.  A disguised span may overlap a plain one that is a part of it.  Null and empty texts have none.  Repeated rows are searched each for itself.
     """
 
     @F.pandas_udf("plain string, spans string")
@@ -199,7 +223,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
 def mask_personal_data(docs: DataFrame, text: str = "text",
                        mask: Callable[[str], str] = "<{}>".format) -> DataFrame:
-    """Replaces every span by ``mask(kind)``; of overlapping spans the first, then longest, is used.
+    """Replaces every span by ``mask(kind)``; overlapping spans are replaced as one, by the longest's kind.
     Other columns and texts without personal data, null ones included, stay as they are."""
 
     @F.pandas_udf("string")
@@ -207,9 +231,10 @@ def mask_personal_data(docs: DataFrame, text: str = "text",
         out = []
         for value in texts:
             found = find_plain(value or "")
-            edits = [(a, b, mask(k)) for k, a, b in found + find_disguised(value or "", found)]
+            spans = merge_overlaps(found + find_disguised(value or "", found))
+            edits = [(a, b, mask(k)) for k, a, b in spans]
             new = Rewritten(value or "")
-            new.apply(sorted(edits, key=lambda e: (e[0], -e[1])))
+            new.apply(edits)
             out.append(new.text if edits else value)
         return pd.Series(out, dtype=object)
 

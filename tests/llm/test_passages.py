@@ -71,6 +71,23 @@ def test_disguised_data_is_found_at_its_source(kind, disguise):
     assert [text[a:b] for _, a, b in found + more if _ == kind][-1] == disguise
 
 
+@pytest.mark.parametrize(("kind", "disguise"), [
+    ("email", "jоhn@example.com"), ("email", "john@example.cоm"), ("email", "jane dot doe at example dot com"),
+    ("email", "jane dot doe (at) mail.example dot com"), ("phone", "+1 555 010 45６７"),
+    ("phone", "+1 555 010 45 six seven")])
+def test_partly_disguised_data_is_found_and_masked_whole(spark, kind, disguise):
+    text = f"Café: {disguise}, and so on"
+    plain = find_plain(text)
+    assert (kind, 6, 6 + len(disguise)) in find_disguised(text, plain)
+    docs = spark.createDataFrame([(1, text)], DOC)
+    assert mask_personal_data(docs).first().text == f"Café: <{kind}>, and so on"
+    assert set(find_personal_data(docs).first().spans.split(",")) >= {f"{k}:{a}:{b}" for k, a, b in plain}
+
+
+def test_long_chains_of_spoken_dots_are_read_once():
+    assert find_disguised("a" + " dot b" * 200_000, []) == []
+
+
 def test_ordinary_prose_has_no_disguised_data():
     text = "Look at that dot. One or two of them are at home. Été at one, two or three o'clock (at last)."
     assert find_plain(text) == [] and find_disguised(text, []) == []
