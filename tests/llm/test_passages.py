@@ -6,7 +6,7 @@ import pytest
 
 from slidekit.llm import decontaminate
 from slidekit.llm.decontaminate import contamination, remove_contamination
-from slidekit.llm.licenses import longest_increasing, patience_matches, scan_licenses
+from slidekit.llm.licenses import known_templates, longest_increasing, patience_matches, scan_licenses
 from slidekit.llm.personal_data import find_disguised, find_personal_data, find_plain, mask_personal_data
 from slidekit.llm.url_filter import Rule, judge_urls
 
@@ -123,6 +123,32 @@ def test_licences_are_found_whole_altered_and_repeated(spark):
     assert scan_licenses(docs, {}).filter("size(licenses) > 0").count() == 0
 
 
+def test_whole_licences_and_file_headers_are_found(spark):
+    whole = {name: given[-1] for name, given in known_templates().items() if len(given[-1]) > 600}
+    assert {"BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT", "GPL-3.0", "LGPL-2.1", "Apache-2.0"} <= set(whole)
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+           "as published by the Free Software Foundation, either version {} of the License, or (at your option) "
+           "any later version.")
+    headers = {"GPL-3.0": gnu.format("General Public License", 3), "GPL-2.0": gnu.format("General Public License", 2),
+               "AGPL-3.0": gnu.format("Affero General Public License", 3),
+               "LGPL-2.1": gnu.format("Lesser General Public License", 2.1)}
+    rows = [(name, f"Some words. {t} Some more.") for given in (whole, headers) for name, t in given.items()]
+    for r in scan_licenses(spark.createDataFrame(rows, "name string, text string")).collect():
+        assert [x.name for x in r.licenses] == [r.name]
+    bsd = whole["BSD-3-Clause"].replace("copyright holder", "Example Institute")
+    assert [x.name for x in scan_licenses(spark.createDataFrame([(1, bsd)], DOC)).first().licenses] == ["BSD-3-Clause"]
+
+
+@pytest.mark.parametrize(("text", "name"), [
+    ("Licensed under CC BY 4.0", "CC-BY-4.0"), ("Licensed under CC-BY-NC-ND-4.0.", "CC-BY-NC-ND-4.0"),
+    ("Licensed under CC BY-SA 3.0", "CC-BY-SA-3.0"), ("Licensed under CC BY-NC 7.0", None),
+    ("This work is licensed under the GNU General Public License, version 9", None),
+    ("Licensed under the Example License, Version 2.0", None)])
+def test_words_that_tell_licences_apart_must_match(spark, text, name):
+    got = scan_licenses(spark.createDataFrame([(1, text)], DOC)).first().licenses
+    assert [x.name for x in got] == ([name] if name else [])
+
+
 RULES = [Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
          Rule("block", "org", "/a"), Rule("allow", "org", "/a/b/c")]
 
