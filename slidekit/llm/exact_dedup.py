@@ -11,6 +11,10 @@ from slidekit.llm.storage import sent_if_small, stored
 from slidekit.llm.text import SPACES
 
 
+def _normalised(text: str) -> Column:
+    return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), SPACES, " ")
+
+
 def exact_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
                  content_hash: Callable[[Column], Column] = F.md5) -> DataFrame:
     """Groups rows of equal text and names the row that stays: the one with the smallest key.
@@ -25,9 +29,7 @@ def exact_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
     the way, partly before the shuffle, so a large group of copies arrives as a few rows; where both
     are identical all members are.  Only hashes with two different texts are grouped again by text.
     """
-    rows = docs.select(
-        F.col(key).alias("_key"),
-        F.regexp_replace(F.coalesce(F.col(text), F.lit("")), SPACES, " ").alias("_text"))
+    rows = docs.select(F.col(key).alias("_key"), _normalised(text).alias("_text"))
     rows = rows.withColumn("_hash", content_hash(F.col("_text")))
     sums = [F.min("_key").alias("_keep"), F.count("*").alias("_size")]
     groups = stored(rows.groupBy("_hash").agg(
@@ -51,11 +53,15 @@ def exact_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Keeps one whole row of every group of equal texts: that with the smallest key.
 
-    Repeats of a row that stays are dropped too, whatever their other columns hold.  All columns of
-    the input are returned unchanged.
+    Repeats of a row that stays, with its key and text, are dropped too, whatever their other columns hold.
+    Different texts all stay, also where they share a key or have none.  All columns of the input are
+    returned unchanged.
     """
     kept = stored(exact_groups(docs, key, text).filter("kept")
-                  .groupBy(F.col("keep_id").alias("_keep")).count(), "exact-kept")
-    rows = docs.join(sent_if_small(kept), F.col(key).eqNullSafe(F.col("_keep")), "left_semi")
+                  .groupBy(F.col("keep_id").alias("_keep"), F.col("text_sha256").alias("_kept_sha"))
+                  .count(), "exact-kept")
+    rows = docs.withColumn("_sha", F.sha2(_normalised(text), 256)).join(
+        sent_if_small(kept),
+        F.col(key).eqNullSafe(F.col("_keep")) & (F.col("_sha") == F.col("_kept_sha")), "left_semi")
     repeated = not kept.filter("count > 1").isEmpty()
-    return rows.dropDuplicates([key]) if repeated else rows
+    return (rows.dropDuplicates([key, "_sha"]) if repeated else rows).drop("_sha")

@@ -39,6 +39,12 @@ def test_dropping_copies_keeps_columns_and_one_of_repeated_rows(spark):
     assert sorted(map(tuple, got.collect()), key=str) == [(1, "x", "k"), (3, None, "n")]
 
 
+def test_different_texts_stay_under_one_key_or_none(spark):
+    docs = spark.createDataFrame([(None, "p"), (None, "q"), (None, "q"), (7, "r"), (7, "s"), (3, "t"), (7, "t")], DOC)
+    got = sorted(map(tuple, drop_exact_duplicates(docs).collect()), key=str)
+    assert got == [(3, "t"), (7, "r"), (7, "s"), (None, "p"), (None, "q")]
+
+
 def brute_force(texts: dict, size: int, percent: int) -> dict:
     sets = {}
     for key, text in texts.items():
