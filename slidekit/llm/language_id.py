@@ -80,16 +80,17 @@ def softmax(z: np.ndarray) -> np.ndarray:
 
 def _sample(docs: DataFrame, text: str, language: str, per_language: int,
             max_languages: int) -> DataFrame:
-    """At most ``per_language`` labelled texts of each language, chosen by a hash of the text."""
+    """At most ``per_language`` different labelled texts of each language, chosen by a hash of the text."""
     rows = docs.select(F.col(text).alias("text"), F.col(language).cast("string").alias("lang")) \
         .filter(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    order = F.xxhash64("text", "lang")
+    rows = rows.withColumn("order", F.xxhash64("text", "lang"))
+    sizes = rows.select("lang", "order").distinct().groupBy("lang").count() \
+        .orderBy(F.desc("count"), "lang").limit(max_languages)
     share = F.least(F.lit(1.0), F.lit(2.0 * per_language) / F.col("count"))
-    return (rows.withColumn("order", order).join(F.broadcast(sizes), "lang")
+    return (rows.join(F.broadcast(sizes), "lang")
             .filter(F.pmod(F.col("order"), F.lit(1_000_000)) < share * 1_000_000)
-            .withColumn("rank", F.row_number().over(
-                Window.partitionBy("lang").orderBy("order", "text")))
+            .groupBy("lang", "order").agg(F.min("text").alias("text"))
+            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
             .filter(F.col("rank") <= per_language).select("text", "lang"))
 
 

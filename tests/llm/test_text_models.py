@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slidekit.llm.class_lm import exchange_clusters, fit_class_model, score_texts
-from slidekit.llm.language_id import fit_language_model, identify_language
+from slidekit.llm.language_id import _sample, fit_language_model, identify_language
 
 DOC = "doc_id long, text string, lang string"
 SYLLABLES = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ein", "über", "ung"], "cc": ["eau", "oi", "qu", "é"]}
@@ -34,6 +34,13 @@ def test_languages_are_told_apart_on_held_out_texts(spark, labelled):
     assert all(0 <= r.score <= 1 for r in found) and np.mean([r.rejected for r in found]) <= 0.05
 
 
+def test_copies_enter_the_sample_once(spark, labelled):
+    copies = labelled.filter("lang = 'aa'").limit(3).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(400))))
+    sample = _sample(labelled.unionByName(copies.drop("n")), "text", "lang", 40, 10).collect()
+    assert Counter(r.lang for r in sample) == {"aa": 40, "bb": 40, "cc": 40}
+    assert len({r.text for r in sample}) == 120
+
+
 def test_texts_without_letters_are_undetermined(spark, labelled):
     model = fit_language_model(labelled, per_language=30)
     odd = spark.createDataFrame([(1, None, 0.5), (2, "", 0.5), (3, "12 ## ²", 0.5), (4, "ka" * 400_000, 0.5),
