@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,26 +52,39 @@ def subwords(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass
 class LanguageModel:
-    """``table`` is the embedding table times the classifier, one row per subword bucket."""
+    """``table`` is the embedding table times the classifier, one row per subword bucket.
+
+    ``usual`` has the log probability of each bucket in texts of each language, and ``least_usual`` the mean
+    of it below which a text is not taken for one of the language."""
 
     languages: list[str]
     table: np.ndarray
     bias: np.ndarray
     temperature: float
-    least_score: float
+    usual: np.ndarray
+    least_usual: np.ndarray
 
-    def scores(self, texts: list[str]) -> np.ndarray:
-        """Calibrated probability of each language, one row per text."""
+    def judge(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text the most probable language, its calibrated probability, and whether the text's
+        subwords are usual in it."""
         logits = np.zeros((len(texts), len(self.languages)), dtype=np.float64)
         seen = np.zeros(len(texts))
-        for buckets, offsets in subwords(texts):
+        found = subwords(texts)
+        for buckets, offsets in found:
             if len(buckets):
                 for k in range(len(self.languages)):
                     total = np.concatenate(([0.0], np.cumsum(self.table[:, k][buckets],
                                                              dtype=np.float64)))
                     logits[:, k] += total[offsets[1:]] - total[offsets[:-1]]
             seen += np.diff(offsets)
-        return softmax((logits / np.maximum(seen, 1)[:, None] + self.bias) / self.temperature)
+        p = softmax((logits / np.maximum(seen, 1)[:, None] + self.bias) / self.temperature)
+        best = p.argmax(axis=1)
+        usual = np.zeros(len(texts))
+        for buckets, offsets in found:
+            own = self.usual[buckets[:offsets[-1]], np.repeat(best, np.diff(offsets))]
+            total = np.concatenate(([0.0], np.cumsum(own, dtype=np.float64)))
+            usual += total[offsets[1:]] - total[offsets[:-1]]
+        return best, p.max(axis=1), usual / np.maximum(seen, 1) >= self.least_usual[best]
 
 
 def softmax(z: np.ndarray) -> np.ndarray:
@@ -95,31 +109,33 @@ def _sample(docs: DataFrame, text: str, language: str, per_language: int,
 
 
 def _features(sample: DataFrame) -> DataFrame:
-    """Share of each subword bucket in a text: at most as long as the hash table."""
+    """Subwords of each text: how many, and the share of each bucket (at most as long as the hash table)."""
 
     def run(batches):
         for batch in chunks(batches, "text"):
-            ids, shares = [], []
+            ids, shares, sizes = [], [], []
             for text in batch.column("text").to_pylist():
                 counts = np.bincount(np.concatenate([b for b, _ in subwords([text])]),
                                      minlength=BUCKETS)
                 ids.append(np.flatnonzero(counts).astype(np.int32))
+                sizes.append(int(counts.sum()))
                 shares.append((counts[ids[-1]] / max(counts.sum(), 1)).astype(np.float32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("lang"), pa.array(ids, pa.list_(pa.int32())),
-                 pa.array(shares, pa.list_(pa.float32()))], ["lang", "ids", "shares"])
+                 pa.array(shares, pa.list_(pa.float32())), pa.array(sizes, pa.int64())],
+                ["lang", "ids", "shares", "size"])
 
-    return sample.mapInArrow(run, "lang string, ids array<int>, shares array<float>")
+    return sample.mapInArrow(run, "lang string, ids array<int>, shares array<float>, size long")
 
 
 def fit_language_model(docs: DataFrame, text: str = "text", language: str = "lang",
                        per_language: int = 300, max_languages: int = 256, dim: int = 16,
                        epochs: int = 12, rate: float = 30.0, seed: int = 3) -> LanguageModel:
-    """Trains on at most ``per_language`` texts of each of the ``max_languages`` most frequent labels.
+    """Trains on at most ``per_language`` different texts of each of the ``max_languages`` most frequent labels.
 
-    Rows with a null label or without a letter are not used.  A fifth of the sample sets the
-    temperature of the softmax and the score below which a prediction is rejected: half the score
-    that all but one in a thousand of these texts reach, so that texts like the sample are kept.
+    Rows with a null label or without a letter are not used.  A fifth of the sample sets the temperature of
+    the softmax and, for each language, how usual the subwords of a text must be for it to be accepted.  That
+    does not depend on how many other languages there are.
     Without usable rows the model knows no language and predicts ``und`` throughout.
     """
     found = _features(_sample(docs, text, language, per_language, max_languages)).toPandas()
@@ -128,7 +144,8 @@ def fit_language_model(docs: DataFrame, text: str = "text", language: str = "lan
     found = found.sort_values(["order", "lang"], kind="stable").reset_index(drop=True)
     languages = sorted(found["lang"].unique())
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, 0.0)
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, np.zeros((BUCKETS, 0)),
+                             np.zeros(0))
     rng = np.random.default_rng(seed)
     label = found["lang"].map({name: i for i, name in enumerate(languages)}).to_numpy()
     held = np.arange(len(found)) % 5 == 4
@@ -163,9 +180,30 @@ def fit_language_model(docs: DataFrame, text: str = "text", language: str = "lan
     losses = [-np.log(softmax(logits / t)[np.arange(len(check)), label[check]] + 1e-12).mean()
               for t in temperatures]
     temperature = float(temperatures[int(np.argmin(losses))])
-    best = softmax(logits / temperature).max(axis=1)
-    return LanguageModel(languages, table.astype(np.float32), bias, temperature,
-                         float(np.quantile(best, 0.001)) / 2)
+    usual, least = _usual_subwords(found, label, held, len(languages))
+    return LanguageModel(languages, table.astype(np.float32), bias, temperature, usual, least)
+
+
+def _usual_subwords(found: pd.DataFrame, label: np.ndarray, held: np.ndarray,
+                    languages: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of each bucket in each language's texts, and the least mean of it in an accepted text.
+
+    The limit lies a third of the way from the median of held-out texts to a text whose subwords are spread
+    evenly over all buckets, or lower where more than one in twenty held-out texts would miss it."""
+    usual = np.zeros((BUCKETS, languages), dtype=np.float32)
+    least = np.zeros(languages)
+    for k in range(languages):
+        own = np.flatnonzero(label == k)
+        train = own[~held[own]] if not held[own].all() else own
+        check = own[held[own]] if held[own].any() else own
+        counts = np.full(BUCKETS, 0.5)
+        for r in train:
+            counts[found["ids"][r]] += np.multiply(found["shares"][r], found["size"][r])
+        usual[:, k] = np.log(counts / counts.sum())
+        means = [float(np.dot(usual[found["ids"][r], k], found["shares"][r])) for r in check]
+        middle = np.median(means)
+        least[k] = min(np.quantile(means, 0.05), middle - (middle - usual[:, k].mean()) / 3)
+    return usual, least
 
 
 def hash_order(ids: np.ndarray, shares: np.ndarray) -> float:
@@ -177,8 +215,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     """Adds ``lang_pred``, ``score`` and ``rejected`` to every row, reading its whole text.
 
     ``lang_pred`` is the most probable learned language and ``score`` its calibrated probability.  A
-    text that is null or has no letter gets ``und`` and 0.  ``rejected`` marks those and predictions
-    whose score is below the model's limit.  Only the text is looked at.  Columns of the input with
+    text that is null or has no letter gets ``und`` and 0.  ``rejected`` marks those and texts whose
+    subwords are unusual in the predicted language, as in languages that were not learned.  Only the text is looked at.  Columns of the input with
     these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -193,13 +231,14 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
             texts = [t or "" for t in batch.column(text).to_pylist()]
             known = np.array([bool(m.languages) and has_letter(t) for t in texts], dtype=bool)
             names_, scores = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
+            accepted = np.zeros(len(texts), dtype=bool)
             if known.any():
-                p = m.scores([t for t, k in zip(texts, known, strict=True) if k])
-                names_[known] = np.array(m.languages, dtype=object)[p.argmax(axis=1)]
-                scores[known] = p.max(axis=1)
+                best, scores[known], accepted[known] = m.judge(
+                    [t for t, k in zip(texts, known, strict=True) if k])
+                names_[known] = np.array(m.languages, dtype=object)[best]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(names_, pa.string()), pa.array(scores),
-                 pa.array(~known | (scores < m.least_score))], [*batch.schema.names, *names])
+                 pa.array(~accepted)], [*batch.schema.names, *names])
 
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields, *added]))
 

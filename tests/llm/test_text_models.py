@@ -34,6 +34,14 @@ def test_languages_are_told_apart_on_held_out_texts(spark, labelled):
     assert all(0 <= r.score <= 1 for r in found) and np.mean([r.rejected for r in found]) <= 0.05
 
 
+@pytest.mark.parametrize("learned", [["aa"], ["aa", "bb"]])
+def test_languages_that_were_not_learned_are_rejected(spark, labelled, learned):
+    model = fit_language_model(labelled.filter(F.col("lang").isin(learned) & (F.col("doc_id") % 3 != 0)))
+    found = identify_language(labelled.filter("doc_id % 3 = 0"), model).collect()
+    assert np.mean([r.rejected for r in found if r.lang == "cc"]) >= 0.95
+    assert np.mean([r.rejected for r in found if r.lang in learned]) <= 0.1
+
+
 def test_copies_enter_the_sample_once(spark, labelled):
     copies = labelled.filter("lang = 'aa'").limit(3).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(400))))
     sample = _sample(labelled.unionByName(copies.drop("n")), "text", "lang", 40, 10).collect()
