@@ -51,7 +51,8 @@ def best_paths(tree: DataFrame, branches: int = 1) -> DataFrame:
     ``conversation``, ``branch`` from 1, ``depth`` from 0, ``node``.
 
     Each self-join doubles the distance that a message looks back, so a path of n messages takes about
-    log2(n) joins.  Only identifiers and sums take part.
+    log2(n) joins.  Only identifiers and sums take part.  Every step is stored, so that the next one reads it
+    instead of repeating all before it.
     """
     size = tree.groupBy("conversation").count().agg(F.max("count")).first()[0] or 0
     nodes = tree.select(F.col("conversation").alias("_c"), F.col("node").alias("up"))
@@ -77,16 +78,16 @@ def best_paths(tree: DataFrame, branches: int = 1) -> DataFrame:
         "left_anti")
     ranked = Window.partitionBy("conversation").orderBy(
         F.desc(F.col("total") / (F.col("steps") + 1)), "node")
-    paths = (leaves.withColumn("branch", F.row_number().over(ranked))
-             .filter(F.col("branch") <= branches)
-             .select("conversation", "branch", F.col("steps").alias("depth"), "node"))
+    paths = stored(leaves.withColumn("branch", F.row_number().over(ranked))
+                   .filter(F.col("branch") <= branches)
+                   .select("conversation", "branch", F.col("steps").alias("depth"), "node"), "chat-paths")
     for jump, level in reversed(list(enumerate(levels[:-1]))):
         above = level.select(F.col("conversation").alias("_c"), F.col("node").alias("_n"), "up")
         further = paths.join(above, F.col("conversation").eqNullSafe(F.col("_c"))
                              & (F.col("node") == F.col("_n"))).filter("up is not null").select(
             "conversation", "branch", (F.col("depth") - 2**jump).alias("depth"),
             F.col("up").alias("node"))
-        paths = paths.unionByName(further)
+        paths = stored(paths.unionByName(further), "chat-paths")
     return paths
 
 
@@ -100,7 +101,8 @@ def format_conversations(tree: DataFrame, branches: int = 1,
     and texts count as empty.  A message whose parent does not exist starts a path.  Messages that answer
     each other in a circle belong to no path.  Rows that repeat a node are one message.
     """
-    tree = tree.dropDuplicates(["conversation", "node"])
+    tree = stored(tree.select("conversation", "node", "parent", "role", "text", "score")
+                  .dropDuplicates(["conversation", "node"]), "chat-messages")
     body = tree.select(F.col("conversation").alias("_c"), F.col("node").alias("_n"),
                        F.coalesce("role", F.lit("")).alias("role"),
                        escape(F.coalesce("text", F.lit(""))).alias("body"))

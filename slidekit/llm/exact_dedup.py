@@ -57,11 +57,12 @@ def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Different texts all stay, also where they share a key or have none.  All columns of the input are
     returned unchanged.
     """
-    kept = stored(exact_groups(docs, key, text).filter("kept")
-                  .groupBy(F.col("keep_id").alias("_keep"), F.col("text_sha256").alias("_kept_sha"))
+    kept = stored(exact_groups(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "key", "text")
+                  .filter("kept").groupBy(F.col("keep_id").alias("key"), F.col("text_sha256").alias("sha"))
                   .count(), "exact-kept")
-    rows = docs.withColumn("_sha", F.sha2(_normalised(text), 256)).join(
-        sent_if_small(kept),
-        F.col(key).eqNullSafe(F.col("_keep")) & (F.col("_sha") == F.col("_kept_sha")), "left_semi")
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("own"),
+                       F.sha2(_normalised(text), 256).alias("content"))
+    rows = rows.join(sent_if_small(kept), F.col("own").eqNullSafe(F.col("key"))
+                     & (F.col("content") == F.col("sha")), "left_semi")
     repeated = not kept.filter("count > 1").isEmpty()
-    return (rows.dropDuplicates([key, "_sha"]) if repeated else rows).drop("_sha")
+    return (rows.dropDuplicates(["own", "content"]) if repeated else rows).select("row.*")

@@ -1,7 +1,7 @@
 """Near duplicates: documents linked by the Jaccard similarity of their word n-grams.
 
 The overlaps of all documents are the product of the sparse document by n-gram matrix with its
-transpose.  Three exact steps keep that product small:
+transpose, added up over blocks of n-grams.  Three exact steps keep that product small:
 
 1. The n-gram axis is cut into blocks.  The sizes of two linked documents bound the number of n-grams in
    which they differ.  With more blocks than that they agree in whole blocks, and in how many follows from
@@ -29,8 +29,10 @@ from slidekit.llm.text import Words, chunks, mix
 
 _STEPS = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 FILTER_BITS = 1 << 24
+FILTER_PARTS = 64
 SLICE_BYTES = 1 << 18  # of text at a time; working arrays take many times that
 PARITY = [f"p{i}" for i in range(8)]
+BLOCKS = [f"g{i}" for i in range(8)]  # the n-grams of a set by their last three bits
 
 
 def ngram_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -163,13 +165,23 @@ def _signature_rows(docs: DataFrame, size: int, blocks: Blocks) -> DataFrame:
 
 
 def _bitmap(signs: DataFrame) -> np.ndarray:
-    """A bit for the hash of every signature: a filter of fixed size that lets all of them through."""
+    """A bit for the hash of every signature: a filter of fixed size that lets all of them through.
+
+    The executors pack the bits, so the Spark driver receives ``FILTER_PARTS`` byte strings."""
+    width = FILTER_BITS // FILTER_PARTS // 8
     place = F.col("sign").bitwiseAND(F.lit(FILTER_BITS - 1))
-    words = signs.select(F.shiftright(place, 5).cast("int").alias("at"),
-                         F.expr("shiftleft(1L, cast(sign & 31 as int))").alias("bit"))
-    found = words.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
-    out = np.zeros(FILTER_BITS // 32, dtype=np.uint32)
-    out[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).astype(np.uint32)
+    bits = signs.select(F.shiftright(place, 3).cast("int").alias("at"),
+                        F.expr("shiftleft(1, cast(sign & 7 as int))").alias("bit")) \
+        .groupBy("at").agg(F.bit_or("bit").alias("bits")).withColumn("part", F.expr(f"at div {width}"))
+
+    def pack(group: pa.Table) -> pa.Table:
+        out = np.zeros(width, dtype=np.uint8)
+        out[group["at"].to_numpy() % width] = group["bits"].to_numpy()
+        return pa.table({"part": group["part"][:1], "packed": pa.array([out.tobytes()], pa.binary())})
+
+    out = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for part, packed in bits.groupBy("part").applyInArrow(pack, "part long, packed binary").collect():
+        out[part * width:(part + 1) * width] = np.frombuffer(packed, dtype=np.uint8)
     return out
 
 
@@ -182,15 +194,23 @@ def _room(percent: int) -> Column:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets reach the similarity, by counting their overlap.
+    """The pairs ``a``, ``b`` whose sets reach the similarity.
+
+    Overlaps are added up block by block of the n-gram axis.  After each block a pair is discarded when
+    all that is left of the smaller set could not bring it to the overlap that the sizes demand.
 
     Files understate the size of n-gram arrays and parities, which repeat a lot, so here and below the
     joins that carry them are sorted: Spark would otherwise broadcast tables many times its limit."""
-    left = sets.select(F.col("set").alias("a"), F.col("size").alias("na"), F.col("grams").alias("ga"))
-    right = sets.select(F.col("set").alias("b"), F.col("size").alias("nb"), F.col("grams").alias("gb"))
-    overlap = F.size(F.array_intersect("ga", "gb"))
-    return pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").filter(
-        (overlap * (100 + percent) >= (F.col("na") + F.col("nb")) * percent)).select("a", "b")
+    left, right = [sets.select(F.col("set").alias(name), F.col("size").alias(f"n{name}"),
+                               *[F.col(g).alias(g + name) for g in BLOCKS]) for name in "ab"]
+    found = pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b")
+    demanded = (F.col("na") + F.col("nb")) * percent
+    overlap = F.lit(0)
+    for i, g in enumerate(BLOCKS):
+        overlap = overlap + F.size(F.array_intersect(g + "a", g + "b"))
+        rest = [sum((F.size(later + name) for later in BLOCKS[i + 1:]), F.lit(0)) for name in "ab"]
+        found = found.filter((overlap + F.least(*rest)) * (100 + percent) >= demanded)
+    return found.select("a", "b")
 
 
 def _links(grams: DataFrame, percent: int) -> DataFrame:
@@ -203,14 +223,18 @@ def _links(grams: DataFrame, percent: int) -> DataFrame:
     word = F.expr("shiftright(gram, 6) & 7")
     parity = [F.bit_xor(F.when(word == i, bit).otherwise(0)).alias(p) for i, p in enumerate(PARITY)]
     # By document: its n-grams that others have too, rarest first.
+    shared = F.size("grams")
+    enough = (shared - F.ceil(F.col("size") * percent / 100 - 1e-9) + 1).cast("int")
     sets = stored(cells.join(columns, "gram").groupBy("set", "size")
                   .agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("c"), *parity)
                   .select("set", "size", F.col("c.gram").alias("grams"), *PARITY)
-                  .filter(F.size("grams") * 100 >= F.col("size") * percent), "shared-grams")
-    shared = F.size("grams")
-    enough = (shared - F.ceil(F.col("size") * percent / 100 - 1e-9) + 1).cast("int")
-    rare = stored(sets.select("set", "size", shared.alias("shared"), *PARITY,
-                              F.explode(F.slice("grams", 1, enough)).alias("gram")), "rare-grams")
+                  .filter(shared * 100 >= F.col("size") * percent)
+                  .select("set", "size", shared.alias("shared"), *PARITY,
+                          F.slice("grams", 1, enough).alias("rarest"),
+                          *[F.expr(f"filter(grams, g -> g & 7 = {i})").alias(name)
+                            for i, name in enumerate(BLOCKS)]), "shared-grams")
+    rare = stored(sets.select("set", "size", "shared", *PARITY, F.explode("rarest").alias("gram")),
+                  "rare-grams")
     facts = ["set", "size", "shared", *PARITY]
     # The hub of a column has the fewest n-grams of its own, and then the most in all.
     hubs = rare.groupBy("gram").agg(F.min(F.struct(
@@ -255,8 +279,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         cuts = []
         for found, common in blocks.signatures(grams):
             at = found & np.uint64(FILTER_BITS - 1)
-            hit = (bits.value[(at >> np.uint64(5)).astype(np.int64)]
-                   >> (at & np.uint64(31)).astype(np.uint32)) & np.uint32(1)
+            hit = (bits.value[(at >> np.uint64(3)).astype(np.int64)]
+                   >> (at & np.uint64(7)).astype(np.uint8)) & np.uint8(1)
             cuts += [found[hit == 1].view(np.int64) if hit.sum() >= common else [], common]
         return set_id(grams), len(grams), *cuts, *[[], 0] * (2 - len(cuts) // 2)
 
@@ -288,10 +312,18 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
                          percent: int = 80) -> DataFrame:
-    """Keeps the document with the smallest key of every group; columns are those of the input.
+    """Keeps one document of every group: that with the smallest key.  All columns are returned unchanged.
 
-    Documents without words stay.  Repeats of a key that stays are kept, as they name one document.
+    A document is known by its key and its text, so different texts under one key, or without a key, are
+    judged each for itself; a document with a key stays before one without.  Documents without words stay.
+    Rows that repeat both key and text of one that stays are kept, as they are the same document.
     """
-    groups = near_duplicate_groups(docs, key, text, size, percent)
-    gone = groups.filter(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(sent_if_small(stored(gone, "near-duplicates")), key, "left_anti")
+    name = F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"),
+                    F.xxhash64(text).alias("digest"))
+    groups = near_duplicate_groups(docs.select(name.alias("id"), F.col(text).alias("text")), "id", "text",
+                                   size, percent)
+    gone = stored(groups.filter(F.col("id") != F.col("component_id"))
+                  .select("id.key", "id.digest").distinct(), "near-duplicates")
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("own"), F.xxhash64(text).alias("content"))
+    return rows.join(sent_if_small(gone), F.col("own").eqNullSafe(F.col("key"))
+                     & (F.col("content") == F.col("digest")), "left_anti").select("row.*")

@@ -121,6 +121,33 @@ def test_dropping_near_copies_leaves_other_documents_alone(spark):
     assert sorted(r.doc_id for r in got.collect()) == [4, 8, 9]
 
 
+def test_one_key_for_different_texts_loses_only_near_copies(spark):
+    text = " ".join(f"t{i}" for i in range(80))
+    docs = spark.createDataFrame(
+        [(3, text, 1), (7, text + " end", 2), (7, "wholly other words", 3), (None, text + " fin", 4),
+         (None, "words without a key", 5), (None, None, 6), (3, text.upper(), 7)], "doc_id long, text string, row int")
+    assert {r.row for r in drop_near_duplicates(docs).collect()} in ({1, 3, 5, 6}, {7, 3, 5, 6})
+
+
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_columns_of_any_name_come_back_unchanged(spark, drop):
+    text = " ".join(f"t{i}" for i in range(40))
+    names = ["doc_id", "text", "_sha", "_keep", "score", "key", "digest", "row", "own", "content", "sha", "id", "count"]
+    docs = spark.createDataFrame([(i, t, *[f"{n}{i}" for n in names[2:]]) for i, t in enumerate([text, text, "x y"])],
+                                 ", ".join(f"{n} {'long' if n == 'doc_id' else 'string'}" for n in names))
+    got = drop(docs)
+    assert got.columns == names
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, docs.filter("doc_id <> 1").collect()))
+
+
+def test_very_long_texts_are_compared_whole(spark):
+    words = [f"w{i}" for i in range(60_000)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:-3_000])), (3, " ".join(words[:30_000]))], DOC)
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()}
+    assert got == {1: 1, 2: 1, 3: 3}
+    assert drop_exact_duplicates(docs).count() == 3
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOC)
     assert exact_groups(empty).count() == 0

@@ -1,5 +1,6 @@
 """Mixtures follow their budgets; formatted conversations can be read back exactly."""
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -92,3 +93,25 @@ def test_long_chains_need_few_joins(spark):
     chain = reply_chain(spark.range(100).selectExpr("1 conv_id", "id turn", "'user' role", "string(id) text"))
     turns = format_conversations(chain).select(read_back(F.col("formatted")).alias("t")).first().t
     assert [t.text for t in turns] == [str(i) for i in range(100)]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_paths_of_random_trees_match_a_walk(spark, seed):
+    rng = random.Random(seed)
+    rows, want = [], {}
+    for tree in range(6):
+        size = rng.choice([1, 2, 9, 40])
+        parents = {n: None if n == 1 else rng.randrange(max(1, n - 4), n) for n in range(1, size + 1)}
+        scores = {n: rng.choice([0.0, 0.5, 2.0, -1.0]) for n in parents}
+        rows += [(tree, n, p, "user", f"{tree}.{n}", scores[n]) for n, p in parents.items()]
+        ranked = []
+        for leaf in set(parents) - set(parents.values()):
+            path = [leaf]
+            while parents[path[-1]]:
+                path.append(parents[path[-1]])
+            ranked.append((-sum(scores[n] for n in path) / len(path), leaf, path[::-1]))
+        want |= {(tree, i + 1): path for i, (_, _, path) in enumerate(sorted(ranked)[:3])}
+    got = defaultdict(list)
+    for r in best_paths(spark.createDataFrame(rows, TREE), branches=3).orderBy("depth").collect():
+        got[r.conversation, r.branch].append(r.node)
+    assert got == want
