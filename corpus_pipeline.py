@@ -22,8 +22,9 @@ from slidekit.sources.tables import table_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents without a letter and those that resemble no language of the labelled ones."""
     ship_package(spark)
-    found = identify_language(docs, fit_language_model(docs))
-    return found.filter("not rejected").select(docs.columns)
+    plain = [f"c{i}" for i in range(len(docs.columns))]  # leaves columns named like the model's own alone
+    found = identify_language(docs.toDF(*plain), fit_language_model(docs), plain[docs.columns.index("text")])
+    return found.filter("not rejected").select(plain).toDF(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
