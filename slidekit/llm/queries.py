@@ -15,6 +15,8 @@ from slidekit.llm.mix import mix_sources
 from slidekit.llm.ngram_join import near_duplicate_groups
 from slidekit.llm.personal_data import KINDS, find_personal_data
 from slidekit.llm.url_filter import Rule, judge_urls
+from slidekit.llm.warc import archive_pages
+from slidekit.llm.whitening import fit_whitening, identity_error, whiten
 from slidekit.session import ship_package
 from slidekit.sources.tables import table_path
 
@@ -114,3 +116,22 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = fit_language_model(docs.filter(~held_out))
     found = identify_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the eight directions of largest variance, scaled to unit variance."""
+    rows = _table(spark, root, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(rows)
+    found = whiten(rows, model)
+    error = identity_error(found, len(model.scales))
+    shares = F.array(*[F.lit(float(x)) for x in model.explained]).cast("array<double>")
+    return found.select(
+        "vec_id", F.expr("try_cast(deviation as long)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")
+    ).select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+             "whitened", F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all pages to web archives and reports every record as it is read back."""
+    pages = _table(spark, root, "pages").select("page_id", "url", "html")
+    return archive_pages(spark, pages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
