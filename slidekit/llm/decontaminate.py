@@ -1,66 +1,84 @@
 """Finds and removes benchmark passages in training documents.
 
-Windows of consecutive benchmark words go to the executors as a hash table.  Each document's words
-are looked up in the benchmark's vocabulary first, so only stretches made of known words are compared
-window by window.
+Windows of consecutive benchmark words go to the executors as sorted hashes.  Every window of a document is
+looked up there, and hits are verified word by word.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slidekit.llm.text import UPPER
+from slidekit.llm.text import UPPER, Words, chunks, mix
 
 # Letters and digits of ASCII and every other non-ASCII character.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _LOWER = str.maketrans(UPPER, UPPER.lower())
-MAX_TABLE_CHARS = 64_000_000
+WORD_BYTES = np.array([x > 127 or chr(x).isalnum() for x in range(256)])
+MAX_TABLE_CHARS = 16_000_000  # at most six times as many bytes in the table
+_STEPS = np.random.default_rng(5).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
+
+
+def _window_hashes(words: Words, length: int) -> np.ndarray:
+    """A hash for ``length`` words from each word on, whatever text they belong to."""
+    n = max(len(words.hashes) - length + 1, 0)
+    return mix(sum((words.hashes[i:i + n] * _STEPS[i] for i in range(length)), np.zeros(n, np.uint64)))
+
+
+def _first_words(words: Words, length: int, exact: bool = False) -> np.ndarray:
+    """Words from which ``length`` words follow in the same text; ``exact``: which are the whole text."""
+    sizes = np.diff(words.bounds)
+    left = np.repeat(words.bounds[1:], sizes) - np.arange(words.bounds[0], words.bounds[-1])
+    return np.flatnonzero(np.repeat(sizes, sizes) == length if exact else left >= length)
 
 
 class Windows:
-    """The distinct word windows of benchmark items, and which items hold each.
+    """The word windows of benchmark items as sorted hashes, with the words to verify hits.
 
-    An item of at least ``size`` words has one window per start; a shorter one is a single window.
-    """
+    An item of at least ``size`` words has one window per start; a shorter one is a single window."""
 
     def __init__(self, items: list[tuple], size: int):
-        self.vocabulary: dict[str, int] = {}
-        self.by_length: dict[int, dict[tuple, set]] = defaultdict(lambda: defaultdict(set))
-        for item, text in items:
-            words = [self.vocabulary.setdefault(w, len(self.vocabulary))
-                     for w in WORD.findall((text or "").translate(_LOWER))]
-            length = min(size, len(words))
-            for i in range(len(words) - length + 1 if length else 0):
-                self.by_length[length][tuple(words[i:i + length])].add(str(item))
-        self.by_length = {n: dict(found) for n, found in self.by_length.items()}
-
-    def scan(self, words: list[str]) -> tuple[list[tuple[int, int]], set[str]]:
-        """Merged stretches of word positions covered by windows, and the items they come from."""
-        hits: list[tuple[int, int]] = []
-        items: set[str] = set()
-        known = bytes(map(self.vocabulary.__contains__, words))
-        shortest = b"\1" * min(self.by_length, default=len(words) + 1)
-        start = known.find(shortest)
-        while start >= 0:
-            end = known.find(0, start)
-            end = len(known) if end < 0 else end
-            ids = [self.vocabulary[w] for w in words[start:end]]
-            for length, table in self.by_length.items():
-                for i in range(len(ids) - length + 1):
-                    found = table.get(tuple(ids[i:i + length]))
-                    if found:
-                        hits.append((start + i, start + i + length))
-                        items |= found
-            start = known.find(shortest, end)
-        return merge(hits), items
+        self.items = [str(item) for item, _ in items]
+        words = Words(pa.array([text for _, text in items], pa.string()), WORD_BYTES)
+        self.bounds, self.low, self.starts, self.ends = words.bounds, words.low, words.starts, words.ends
+        self.by_length = {}
+        for length in range(1, size + 1):
+            first = _first_words(words, length, exact=length < size)
+            if length < size:
+                first = first[np.isin(first, self.bounds[:-1])]
+            if len(first):
+                hashes = _window_hashes(words, length)[first]
+                order = np.argsort(hashes, kind="stable")
+                self.by_length[length] = hashes[order], first[order]
+
+    def _same(self, words: Words, at: int, own: int, length: int) -> bool:
+        return all(np.array_equal(words.low[words.starts[at + i]:words.ends[at + i]],
+                                  self.low[self.starts[own + i]:self.ends[own + i]]) for i in range(length))
+
+    def scan(self, words: Words) -> dict[int, tuple[list[tuple[int, int]], set[str]]]:
+        """For each text with hits: stretches of word positions covered by windows, and the items they are from."""
+        found: dict[int, tuple[list, set]] = {}
+        for length, (hashes, starts) in self.by_length.items():
+            first = _first_words(words, length)
+            wanted = _window_hashes(words, length)[first]
+            low = np.searchsorted(hashes, wanted)
+            hit = hashes[np.minimum(low, len(hashes) - 1)] == wanted
+            high = np.searchsorted(hashes, wanted[hit], side="right")
+            texts = np.searchsorted(words.bounds, first[hit], side="right") - 1
+            for at, text, a, b in zip(first[hit].tolist(), texts.tolist(), low[hit].tolist(), high.tolist(), strict=True):
+                same = [own for own in starts[a:b].tolist() if self._same(words, at, own, length)]
+                if same:
+                    spans, items = found.setdefault(text, ([], set()))
+                    start = at - int(words.bounds[text])
+                    spans.append((start, start + length))
+                    items.update(self.items[i] for i in np.searchsorted(self.bounds, same, side="right") - 1)
+        return {text: (merge(spans), items) for text, (spans, items) in found.items()}
 
 
 def merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -102,19 +120,14 @@ def hit_words(docs: DataFrame, benchmark: DataFrame, text: str, item: str, item_
         table = docs.sparkSession.sparkContext.broadcast(windows)
 
         def run(batches, table=table):
-            for batch in batches:
-                counts, spans, items = [], [], []
-                for value, before, known in zip(pc.ascii_lower(batch.column(text)),
-                                                batch.column("_spans"), batch.column("_items"),
-                                                strict=True):
-                    words = WORD.findall(value.as_py() or "")
-                    hits, found = table.value.scan(words)
-                    if hits and len(before):
-                        hits = merge(hits + [(x["start"], x["end"]) for x in before.as_py()])
-                    counts.append(len(words))
-                    spans.append([{"start": a, "end": b} for a, b in hits] or before.as_py())
-                    items.append(sorted(found | set(known.as_py())))
-                done = {"_words": pa.array(counts, pa.int64()), "_spans": pa.array(spans, _SPANS),
+            for batch in chunks(batches, text, 1 << 19):
+                words = Words(batch.column(text), WORD_BYTES)
+                spans, items = batch.column("_spans").to_pylist(), batch.column("_items").to_pylist()
+                for i, (hits, found) in table.value.scan(words).items():
+                    known = [(x["start"], x["end"]) for x in spans[i]]
+                    spans[i] = [{"start": a, "end": b} for a, b in merge(hits + known)]
+                    items[i] = sorted(found | set(items[i]))
+                done = {"_words": pa.array(np.diff(words.bounds), pa.int64()), "_spans": pa.array(spans, _SPANS),
                         "_items": pa.array(items, pa.list_(pa.string()))}
                 yield pa.RecordBatch.from_arrays(
                     [done.get(n, batch.column(n)) for n in names], names)

@@ -55,14 +55,16 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """Hashed words of a run of texts: words ``bounds[i]`` to ``bounds[i + 1]`` belong to text ``i``."""
+    """Hashed words of a run of texts: words ``bounds[i]`` to ``bounds[i + 1]`` belong to text ``i``.
 
-    def __init__(self, texts: pa.Array):
+    ``solid`` says for each byte whether it belongs to a word."""
+
+    def __init__(self, texts: pa.Array, solid: np.ndarray = _SOLID):
         texts = texts.cast(pa.large_string()).fill_null("")
         raw, offsets = string_bytes(texts)
         n = len(raw)
         low = _LOWER[raw]
-        solid = _SOLID[raw]
+        solid = solid[raw]
         edge = np.zeros(n + 1, dtype=bool)
         edge[offsets] = True
         before = np.concatenate(([False], solid[:-1])) if n else solid

@@ -78,9 +78,10 @@ def train_dictionary(pages: DataFrame, text: str, size: int, samples: int) -> by
     """A dictionary of up to ``size`` bytes from the start of ``samples`` different payloads, picked by hash.
 
     Empty where there is too little to learn from."""
-    mark = F.xxhash64(text)
-    picked = pages.filter(F.length(text) > 0).select(mark.alias("mark"), F.substring(text, 1, SAMPLE_BYTES).alias("t")) \
-        .groupBy("mark").agg(F.first("t").alias("t")).orderBy("mark").limit(samples)
+    marked = pages.filter(F.length(text) > 0).select(F.xxhash64(text).alias("mark"), F.col(text).alias("t"))
+    marks = marked.select("mark").distinct().orderBy("mark").limit(samples)
+    picked = marked.join(F.broadcast(marks), "mark").groupBy("mark").agg(
+        F.first(F.substring("t", 1, SAMPLE_BYTES)).alias("t")).orderBy("mark")
     found = [record(i, None, r.t.encode(), None, False, "") for i, r in enumerate(picked.toLocalIterator())]
     try:
         return zstandard.train_dictionary(size, found).as_bytes()
@@ -191,8 +192,8 @@ def read_archives(index: DataFrame, folder: str, payloads: bool = True) -> DataF
         return pa.RecordBatch.from_arrays(
             [pa.array([r[i] for r in rows], t) for i, t in enumerate(names.values())], list(names))
 
-    files = index.select("path").distinct()
-    found = files.repartition("path").mapInArrow(
+    files = stored(index.select("path").distinct(), "warc-files")
+    found = files.repartition(max(1, files.count()), "path").mapInArrow(
         run, "key string, url string, record_type string, payload_bytes long, payload_digest string, "
              "refers_to string, payload binary")
     return found if payloads else found.drop("payload")

@@ -1,5 +1,6 @@
 """Benchmark passages, personal data, licence notices and URL rules."""
 
+import random
 import re
 
 import pytest
@@ -31,6 +32,38 @@ def test_hits_are_counted_once_per_word(spark, benchmark, table_chars, monkeypat
                    6: (16, 16, ["1", "2"])}
 
 
+def hits_by_comparison(texts, items, size=10):
+    words = {k: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or ""))
+             for k, t in [*texts.items(), *((("item", k), t) for k, t in items.items())]}
+    out = {}
+    for key in texts:
+        own, hit, found = words[key], set(), set()
+        for item in items:
+            theirs = words["item", item]
+            length = min(size, len(theirs))
+            windows = {tuple(theirs[i:i + length]) for i in range(len(theirs) - length + 1)} if length else set()
+            for i in range(len(own) - length + 1):
+                if tuple(own[i:i + length]) in windows:
+                    hit |= set(range(i, i + length))
+                    found.add(str(item))
+        out[key] = (len(own), len(hit), sorted(found))
+    return out
+
+
+def test_hits_match_a_comparison_of_all_windows(spark):
+    rng = random.Random(4)
+    items = {i: rng.choice([" ", "-", ", "]).join(rng.choices(["a", "b", "É", "7"], k=k))
+             for i, k in enumerate([0, 1, 3, 9, 10, 11, 14, 40, 40])}
+    items |= {20: items[7], 21: None}
+    texts = {i: rng.choice([" ", "\n"]).join(rng.choices(["A", "b", "É", "7", "c"], weights=[4, 4, 4, 4, 1], k=k))
+             for i, k in enumerate([0, 1, 2, 8, 30, 60, 200, 500])}
+    texts |= {30: "c " + items[7] + " c " + items[8][5:60], 31: None, 32: "c" * 9 + " c" * 30_000 + " " + items[6]}
+    del items[1], items[2]
+    got = contamination(spark.createDataFrame(list(texts.items()), DOC),
+                        spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in got.collect()} == hits_by_comparison(texts, items)
+
+
 def test_passages_are_cut_and_mostly_copied_documents_go(spark, benchmark):
     rest = "some other words that stay here for good and make the text long enough, all of it."
     docs = spark.createDataFrame([(1, f"{rest} {LONG}. {rest}", "a"), (2, LONG, "b"), (3, None, "c"),
