@@ -5,9 +5,11 @@ probability of the word's class after the class before and of the word within it
 from exchange clustering: words move one at a time to the class where the likelihood of the training
 texts' class bigrams is highest.
 
-The most frequent words are clustered one by one.  All others are clustered by shape, the last letters of
-the word, so that every word has a class and the table of bigrams has a fixed size.  Word counts cover the
-whole vocabulary: counts of frequent words go to every task, the rest meet the texts' words in a join.
+A few hundred words are clustered first, one by one, and the rest by shape, the last letters of the word.
+Then Spark counts which classes stand before and after each word, and every word moves to its best class,
+all at once, in sweeps over the texts.  Words are sent to every task up to a bound; words beyond it, the rarest,
+keep the class of their shape.  Word counts cover the whole vocabulary: those of rare words meet the texts'
+words in a join.
 """
 
 from __future__ import annotations
@@ -67,8 +69,10 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return parts.groupBy("word").agg(F.max("shape").alias("shape"), F.sum("n").alias("n"))
 
 
-def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes, sorted, and counts of the words above the count that at most ``most`` words reach."""
+def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, sorted, counts and shapes of the words above the count that at most ``most`` words reach.
+
+    They arrive as a few packed byte strings, not as rows."""
     step = F.floor(F.log2("n") * 8).cast("int")
     sizes = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
     total, least = 0, None
@@ -78,11 +82,18 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
             break
         least = row["step"]
     if least is None:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    found = counts.filter(step >= least).select("word", "n").toPandas()
-    words = found["word"].to_numpy(np.int64).view(np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def pack(batches):
+        for batch in batches:
+            rows = np.column_stack([batch.column(i).to_numpy() for i in range(3)]).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array([rows.tobytes()], pa.binary())], ["packed"])
+
+    packed = counts.filter(step >= least).select("word", "n", "shape").mapInArrow(pack, "packed binary").collect()
+    rows = np.frombuffer(b"".join(r.packed for r in packed), dtype=np.int64).reshape(-1, 3)
+    words = rows[:, 0].astype(np.int64).view(np.uint64)
     order = np.argsort(words)
-    return words[order], found["n"].to_numpy(np.int64)[order]
+    return words[order], rows[order, 1], rows[order, 2]
 
 
 def look_up(table: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,52 +192,135 @@ def exchange_clusters(bigrams: np.ndarray, classes: int, sweeps: int = 12, seed:
 
 
 @dataclass
-class ClassModel:
-    """Log10 probabilities of classes, and what is needed to place a word in its class.
+class WordClasses:
+    """The class of every word: its own if it is in the sorted table ``frequent``, else that of its shape."""
+
+    frequent: np.ndarray
+    member: np.ndarray
+    of_shape: np.ndarray
+
+    def of(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Class, position in the table, and whether the word is there."""
+        at, known = look_up(self.frequent, words.hashes)
+        own = self.member[at] if len(self.member) else at
+        return np.where(known, own, self.of_shape[word_shapes(words)]), at, known
+
+
+def count_class_bigrams(docs: DataFrame, found: WordClasses, classes: int, text: str) -> np.ndarray:
+    """How often each class follows each other; class ``classes`` stands for the edges of a text."""
+    side = classes + 1
+    shared = docs.sparkSession.sparkContext.broadcast(found)
+
+    def run(batches):
+        total = np.zeros(side * side, dtype=np.int64)
+        for batch in chunks(batches, text):
+            words = Words(batch.column(text))
+            before, after = _with_edges(shared.value.of(words)[0], words.bounds, classes)
+            total += np.bincount(before * side + after, minlength=side * side)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(side * side)), pa.array(total)], ["cell", "n"])
+
+    out = np.zeros(side * side)
+    for cell, n in docs.select(text).mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
+        out[cell] = n
+    return out.reshape(side, side)
+
+
+def move_words(docs: DataFrame, found: WordClasses, fixed: np.ndarray, classes: int, text: str) -> WordClasses:
+    """One exchange sweep: every word of the table but the ``fixed`` ones moves to the class where the
+    likelihood is highest, as long as all others stay.
 
-    ``counts`` has every training word; the rest has a fixed size."""
+    Tasks count neighbouring classes by word.  The counts of a range of words meet in one task, which returns
+    their classes as bytes."""
+    side, width = classes + 1, 4096
+    cells = count_class_bigrams(docs, found, classes, text) + 0.5
+    bond = np.log(cells) - np.log(cells.sum(axis=1))[:, None] - np.log(cells.sum(axis=0))
+    shared = docs.sparkSession.sparkContext.broadcast(found)
+
+    def neighbours(batches):
+        waiting, size = [], 0
+
+        def flush():
+            cell, n = np.unique(np.concatenate(waiting), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n.astype(np.int64))], ["cell", "n"])
+
+        for batch in chunks(batches, text):
+            words = Words(batch.column(text))
+            kind, at, known = shared.value.of(words)
+            padded = np.insert(kind, words.bounds[1:], classes)  # each text is followed by an edge
+            place = np.arange(len(kind)) + np.repeat(np.arange(batch.num_rows), np.diff(words.bounds))
+            before = np.where(np.isin(np.arange(len(kind)), words.bounds[:-1]), classes, padded[place - 1])
+            first = at[known] * (2 * side)
+            waiting += [first + padded[place[known] + 1], first + side + before[known]]
+            size += 2 * len(first)
+            if size > _FLUSH_WORDS:
+                yield flush()
+                waiting, size = [], 0
+        if waiting:
+            yield flush()
+
+    def choose(group: pa.Table) -> pa.Table:
+        start = group["part"][0].as_py() * width
+        seen = np.zeros((width, 2 * side))
+        seen.ravel()[group["cell"].to_numpy() - start * 2 * side] = group["n"].to_numpy()
+        score = seen[:, :side] @ bond.T + seen[:, side:] @ bond
+        best = score[:, :classes].argmax(axis=1).astype(np.int16)
+        return pa.table({"part": group["part"][:1], "best": pa.array([best.tobytes()], pa.binary())})
+
+    counts = docs.select(text).mapInArrow(neighbours, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    member = found.member.copy()
+    for part, best in counts.withColumn("part", F.expr(f"cell div {2 * side * width}")).groupBy("part").applyInArrow(
+            choose, "part long, best binary").collect():
+        own = member[part * width:(part + 1) * width]
+        own[:] = np.frombuffer(best, dtype=np.int16)[:len(own)]
+    member[fixed] = found.member[fixed]
+    return WordClasses(found.frequent, member, found.of_shape)
+
+
+@dataclass
+class ClassModel:
+    """Log10 probabilities of class after class (``steps``) and of a word's class as a divisor of its count
+    (``within``), with the word counts.  Only ``counts``, a DataFrame, grows with the texts."""
 
     counts: DataFrame
     n_tokens: int
     n_words: int
-    single: np.ndarray
-    member: np.ndarray
+    classes: WordClasses
     steps: np.ndarray
     within: np.ndarray
-    frequent: np.ndarray
     frequent_n: np.ndarray
 
 
 def fit_class_model(docs: DataFrame, text: str = "text", classes: int = 48,
-                    most_frequent: int = 200_000) -> ClassModel:
+                    most_frequent: int = 200_000, sweeps: int = 2) -> ClassModel:
     """Learns word counts, classes and class bigrams from all texts.  Null texts count as empty.
 
-    ``most_frequent`` bounds the word counts that are sent to every task.  Without training texts all
-    counts are zero and the model is uniform over classes.
+    ``most_frequent`` bounds the words that are clustered by their neighbours and whose counts are sent to
+    every task; rarer ones are clustered by shape.  ``sweeps`` is how often all of them move.  Without training
+    texts all counts are zero and the model is uniform over classes.
     """
     counts = stored(count_words(docs, text), "word-counts")
     totals = counts.agg(F.sum("n"), F.count("*")).first()
-    frequent, frequent_n = frequent_words(counts, most_frequent)
-    words = frequent != END_WORD
-    top = np.argsort(-frequent_n[words], kind="stable")[:SINGLE_WORDS]
-    single = np.sort(frequent[words][top])
-    bigrams = count_bigrams(docs, single, text)
-    member = np.append(exchange_clusters(bigrams[:UNITS, :UNITS], classes), classes)
-    onehot = np.eye(classes + 1)[member]
-    cells = onehot.T @ bigrams @ onehot + 0.5
+    frequent, frequent_n, shapes = frequent_words(counts, most_frequent)
+    words = np.flatnonzero(frequent != END_WORD)
+    top = np.sort(words[np.argsort(-frequent_n[words], kind="stable")[:SINGLE_WORDS]])
+    seeds = exchange_clusters(count_bigrams(docs, frequent[top], text)[:UNITS, :UNITS], classes)
+    of_shape = seeds[SINGLE_WORDS:]
+    member = of_shape[shapes]
+    member[top] = seeds[:len(top)]
+    found = WordClasses(frequent, member, of_shape)
+    for _ in range(sweeps if len(frequent) else 0):
+        found = move_words(docs, found, top, classes, text)
+    cells = count_class_bigrams(docs, found, classes, text) + 0.5
     steps = np.log10(cells / cells.sum(axis=1, keepdims=True))
-    by_unit = np.zeros((UNITS, 2))
-    is_single = F.col("word").isin([int(w) for w in single.view(np.int64)])
-    for row in counts.filter((F.col("shape") >= 0) & ~is_single).groupBy("shape").agg(
-            F.sum("n").alias("n"), F.count("*").alias("words")).collect():
-        by_unit[SINGLE_WORDS + row["shape"]] = row["n"], row["words"]
-    at, _ = look_up(frequent, single)
-    by_unit[:len(single)] = np.column_stack((frequent_n[at], np.ones(len(single)))) \
-        if len(single) else np.zeros((0, 2))
-    size = onehot[:UNITS, :classes].T @ by_unit
-    within = -np.log10(size[:, 0] + 0.5 * (size[:, 1] + 1))
-    return ClassModel(counts, totals[0] or 0, totals[1], single, member, steps, within, frequent,
-                      frequent_n)
+    sizes = np.zeros((classes, 2))
+    np.add.at(sizes, found.member[words], np.column_stack((frequent_n[words], np.ones(len(words)))))
+    rare = counts.filter("shape >= 0")
+    if len(frequent):
+        rare = rare.filter(F.floor(F.log2("n") * 8) < int(np.floor(np.log2(frequent_n.min()) * 8)))
+    for row in rare.groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        sizes[of_shape[row["shape"]]] += row["n"], row["words"]
+    within = -np.log10(sizes[:, 0] + 0.5 * (sizes[:, 1] + 1))
+    return ClassModel(counts, totals[0] or 0, totals[1], found, steps, within, frequent_n)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, key: str = "doc_id",
@@ -239,26 +333,25 @@ def score_texts(docs: DataFrame, model: ClassModel, key: str = "doc_id",
     Repeated rows give repeated results.
     """
     spark = docs.sparkSession
-    parts = (model.single, model.member, model.steps, model.within, model.frequent, model.frequent_n)
+    parts = (model.classes, model.steps, model.within, model.frequent_n)
     shared = spark.sparkContext.broadcast(parts)
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"),
                        F.col(text).alias("text"))
     key_type = rows.schema["key"].dataType.simpleString()
 
     def run(batches):
-        single, member, steps, within, frequent, frequent_n = shared.value
+        classes, steps, within, frequent_n = shared.value
         logs = np.log10(frequent_n + 0.5)
         edge = len(within)
         for batch in chunks(batches, "text"):
             words = Words(batch.column("text"))
             n = batch.num_rows
             doc = np.repeat(np.arange(n), np.diff(words.bounds))
-            kind = member[_units(words, single)]
+            kind, at, known = classes.of(words)
             before, after = _with_edges(kind, words.bounds, edge)
             with_end = np.repeat(np.arange(n), np.diff(words.bounds) + 1)
             inner = np.bincount(with_end, steps[before, after], n) + \
                 np.bincount(doc, within[kind], n)
-            at, known = look_up(frequent, words.hashes)
             common = np.bincount(doc[known], logs[at[known]], n)
             n_common = np.bincount(doc[known], minlength=n)
             rare, rare_doc = words.hashes[~known], doc[~known]
@@ -271,7 +364,7 @@ def score_texts(docs: DataFrame, model: ClassModel, key: str = "doc_id",
             yield pa.RecordBatch.from_arrays([
                 batch.column("key").take(pa.array(place)),
                 batch.column("version").take(pa.array(place)),
-                pa.array(np.concatenate((batch.column("version").to_numpy(zero_copy_only=False),
+                pa.array(np.concatenate((np.random.default_rng(n).integers(-2**63, 2**63 - 1, n),
                                          rare[first].view(np.int64)))),
                 pa.array(np.concatenate((np.zeros(n), times)).astype(np.int64)),
                 pa.array(np.concatenate((np.ones(n), none)).astype(np.int64)),
@@ -291,7 +384,7 @@ def score_texts(docs: DataFrame, model: ClassModel, key: str = "doc_id",
         F.sum("copies").alias("copies"), F.sum("tokens").alias("tokens"), F.sum("inner").alias("inner"),
         F.sum(F.col("common") + F.when(count > 0, F.col("times")).otherwise(0)).alias("known"),
         F.sum(F.col("logs") + F.col("times") * F.log10(count + 0.5)).alias("logs"))
-    ends = int(model.frequent_n[model.frequent == END_WORD].sum())
+    ends = int(model.frequent_n[model.classes.frequent == END_WORD].sum())
     if not ends:
         row = model.counts.filter(F.col("word") == int(END_WORD.view(np.int64))).first()
         ends = row["n"] if row else 0
