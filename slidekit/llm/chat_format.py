@@ -51,7 +51,7 @@ def best_paths(tree: DataFrame, branches: int = 1) -> DataFrame:
     ``conversation``, ``branch`` from 1, ``depth`` from 0, ``node``.
 
     Each self-join doubles the distance that a message looks back, so a path of n messages takes about
-    log2(n) joins.  Only identifiers and sums take part.  Every step is stored, so that the next one reads it
+    log2(n) joins, in which only messages take part that have not reached the first.  Only identifiers and sums take part.  Every step is stored, so that the next one reads it
     instead of repeating all before it.
     """
     size = tree.groupBy("conversation").count().agg(F.max("count")).first()[0] or 0
@@ -61,17 +61,17 @@ def best_paths(tree: DataFrame, branches: int = 1) -> DataFrame:
         .select("conversation", "node", "up",
                 F.when(F.col("up").isNull(), 0).otherwise(1).cast("long").alias("steps"),
                 F.coalesce("score", F.lit(0.0)).cast("double").alias("total")), "chat-jumps")]
-    while 2 ** (len(levels) - 1) < size:
+    while 2 ** (len(levels) - 1) < size and not levels[-1].filter("up is not null").isEmpty():
         now = levels[-1]
         above = now.select(F.col("conversation").alias("_c"), F.col("node").alias("_n"),
                            F.col("up").alias("_up"), F.col("steps").alias("_steps"),
                            F.col("total").alias("_total"))
-        levels.append(stored(
-            now.join(above, F.col("conversation").eqNullSafe(F.col("_c"))
-                     & (F.col("up") == F.col("_n")), "left")
-            .select("conversation", "node", F.col("_up").alias("up"),
-                    (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"),
-                    (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total")), "chat-jumps"))
+        moved = now.filter("up is not null").join(
+            above, F.col("conversation").eqNullSafe(F.col("_c")) & (F.col("up") == F.col("_n")), "left").select(
+            "conversation", "node", F.col("_up").alias("up"),
+            (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"),
+            (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"))
+        levels.append(stored(now.filter("up is null").unionByName(moved), "chat-jumps"))
     parents = tree.select(F.col("conversation").alias("_c"), F.col("parent").alias("_n")).distinct()
     leaves = levels[-1].filter(F.col("up").isNull()).join(
         parents, F.col("conversation").eqNullSafe(F.col("_c")) & (F.col("node") == F.col("_n")),
@@ -82,9 +82,10 @@ def best_paths(tree: DataFrame, branches: int = 1) -> DataFrame:
                    .filter(F.col("branch") <= branches)
                    .select("conversation", "branch", F.col("steps").alias("depth"), "node"), "chat-paths")
     for jump, level in reversed(list(enumerate(levels[:-1]))):
-        above = level.select(F.col("conversation").alias("_c"), F.col("node").alias("_n"), "up")
+        above = level.filter("up is not null").select(
+            F.col("conversation").alias("_c"), F.col("node").alias("_n"), "up")
         further = paths.join(above, F.col("conversation").eqNullSafe(F.col("_c"))
-                             & (F.col("node") == F.col("_n"))).filter("up is not null").select(
+                             & (F.col("node") == F.col("_n"))).select(
             "conversation", "branch", (F.col("depth") - 2**jump).alias("depth"),
             F.col("up").alias("node"))
         paths = stored(paths.unionByName(further), "chat-paths")
