@@ -113,24 +113,29 @@ def score_counts(df: DataFrame, score: str, label: str, subset_cols=()) -> DataF
 
 def pr_curve(df: DataFrame, score: str, label: str, subset_cols=()) -> DataFrame:
     """Exact precision-recall points, one per distinct score h (positive when score >= h), plus
-    the end point (threshold NULL, recall 0, precision 1), and the step area (average precision)
-    sum_h (n_pos(h) / P) precision(h), repeated in every row."""
+    the end point (threshold NULL, recall 0, precision 1), and the area under the straight lines between
+    neighbouring points, repeated in every row.
+
+    The point before h, at the next higher score, has the counts of h less those of h itself; before the
+    highest score stands the end point."""
     subset_cols = list(subset_cols)
     counts = score_counts(df, score, label, subset_cols)
     cum = running_totals(counts, "s", ["n_pos", "n_neg"], subset_cols, descending=True)
     totals = counts.groupBy(*subset_cols).agg(F.sum("n_pos").alias("_P"))
     pts = cum.join(totals, subset_cols, "inner") if subset_cols else cum.crossJoin(totals)
     tp, fp = F.col("cum_n_pos"), F.col("cum_n_neg")
-    pts = pts.select(*subset_cols, F.col("s").alias("threshold"),
-                     (tp / (tp + fp)).alias("precision"),
+    tp_before, fp_before = tp - F.col("n_pos"), fp - F.col("n_neg")
+    precision = tp / (tp + fp)
+    before = F.coalesce(F.try_divide(tp_before.cast("double"), (tp_before + fp_before).cast("double")), F.lit(1.0))
+    step = F.try_divide(F.col("n_pos").cast("double"), F.col("_P").cast("double"))
+    pts = pts.select(*subset_cols, F.col("s").alias("threshold"), precision.alias("precision"),
                      F.try_divide(tp.cast("double"), F.col("_P").cast("double")).alias("recall"),
-                     F.try_divide(F.col("n_pos").cast("double"), F.col("_P").cast("double"))
-                     .alias("_dr"))
-    area = pts.groupBy(*subset_cols).agg(F.sum(F.col("_dr") * F.col("precision")).alias("area"))
+                     (step * (precision + before) / 2).alias("_part"))
+    area = pts.groupBy(*subset_cols).agg(F.sum("_part").alias("area"))
     end = area.select(*subset_cols, F.lit(None).cast("double").alias("threshold"),
                       F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"), "area")
-    body = pts.drop("_dr").join(area, subset_cols, "inner") if subset_cols \
-        else pts.drop("_dr").crossJoin(area)
+    body = pts.drop("_part").join(area, subset_cols, "inner") if subset_cols \
+        else pts.drop("_part").crossJoin(area)
     return body.unionByName(end)
 
 

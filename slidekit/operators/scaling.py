@@ -26,15 +26,21 @@ def _scale_value(std):
     return F.when(std.isNull() | (std == 0) | F.isnan(std), F.lit(1.0)).otherwise(std)
 
 
-def fit_group_scales(df: DataFrame, group: str = "slide_id",
-                     features: str = "features") -> DataFrame:
-    """One row per ``(group, pos)``: ``scale`` (population std of the non-missing values, 1 when
-    0 or undefined) and ``n_values``."""
+def fit_group_moments(df: DataFrame, group: str = "slide_id",
+                      features: str = "features") -> DataFrame:
+    """One row per ``(group, pos)``: ``scale`` (population std of the non-missing values, 1 when 0 or
+    undefined), their ``mean`` (NULL without any) and ``n_values``."""
     e = _exploded(df, features, [group])
-    return e.groupBy(group, "pos").agg(F.stddev_pop("_v").alias("_std"),
+    return e.groupBy(group, "pos").agg(F.stddev_pop("_v").alias("_std"), F.avg("_v").alias("mean"),
                                        F.count("_v").alias("n_values")).select(
         group, F.col("pos").cast("int").alias("pos"), _scale_value(F.col("_std")).alias("scale"),
-        "n_values")
+        "mean", "n_values")
+
+
+def fit_group_scales(df: DataFrame, group: str = "slide_id",
+                     features: str = "features") -> DataFrame:
+    """``scale`` and ``n_values`` of :func:`fit_group_moments` per ``(group, pos)``."""
+    return fit_group_moments(df, group, features).drop("mean")
 
 
 def pack_by_position(df: DataFrame, keys, value: str, out: str) -> DataFrame:

@@ -136,14 +136,19 @@ def prepared_frame(df: DataFrame, scales: DataFrame | None = None, fraction: flo
     """Preparation in the reference order: per-slide scale (fitted on all rows of the slide, or
     the given stored scales), drop incomplete rows, ln(1 + v), transform the target, drop rows
     with a missing target, split off the validation rows."""
+    return split_rows(training_rows(df, scales, target, scale, log1p), fraction, seed, rounding)
+
+
+def training_rows(df: DataFrame, scales: DataFrame | None = None, target: str = "sqrt", scale: bool = True,
+                  log1p: bool = True) -> DataFrame:
+    """The rows of :func:`prepared_frame` without its split."""
     if scale:
         df = scale_by_group(df, scales=scales)
     df = drop_incomplete(df)
     if log1p:
         df = df.withColumn("features", array_log1p("features"))
     df = df.withColumn("label", target_transform("target", target))
-    df = df.filter(~is_missing(F.col("label")))
-    return split_rows(df, fraction, seed, rounding)
+    return df.filter(~is_missing(F.col("label")))
 
 
 def prepare_training_frame(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

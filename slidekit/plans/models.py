@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from slidekit.models.nets import funnel_widths
 from slidekit.models.trainer import TrainConfig
 from slidekit.operators import metrics as M
 from slidekit.operators.aggregates import class_balance, exact_quantiles, paired_histogram
+from slidekit.operators.grams import descend, group_moments, standardised
 from slidekit.operators.prep import drop_incomplete
 from slidekit.operators.scaling import (apply_global_moments, apply_group_scales,
                                         fit_global_moments, fit_group_scales,
@@ -27,6 +29,7 @@ from slidekit.operators.scaling import (apply_global_moments, apply_group_scales
 from slidekit.operators.split import split_rows
 from slidekit.plans.common import HIGH_DENSITY, assembled, tables
 from slidekit.plans.frames import latent_frame
+from slidekit.plans.reports import keep_predictions
 from slidekit.session import scratch_dir
 from slidekit.sources.folders import scorable_slides
 from slidekit.sources.sinks import write_csv, write_parquet
@@ -35,10 +38,6 @@ from slidekit.sources.tables import path_exists
 
 # --- linear -----------------------------------------------------------------------------
 
-LINEAR = TrainConfig(loss="mse", lr=0.01, batch_size=100_000, max_epochs=100, zero_init=True,
-                     init_bias_to_mean=True)
-
-
 def linear_frame(spark: SparkSession, root: str, moments: DataFrame | None = None):
     """Complete rows with a present target, features standardised globally."""
     df = assembled(spark, root)
@@ -48,21 +47,33 @@ def linear_frame(spark: SparkSession, root: str, moments: DataFrame | None = Non
     return apply_global_moments(df, moments).withColumn("label", F.col("target")), moments
 
 
-def train_linear_density_model(spark: SparkSession, root: str, store: str | None = None
-                               ) -> DataFrame:
-    """One affine layer, squared error, 100 epochs at rate 0.01, floor(10 %) held out.  Stores
-    the weights, the global moments and a three-row preview scored by the reloaded model."""
+def train_linear_density_model(spark: SparkSession, root: str, store: str | None = None, epochs: int = 100,
+                               rate: float = 0.01) -> DataFrame:
+    """One affine layer on standardised spectra, squared error, floor(10 %) held out.  Stores the weights, the
+    global moments and a three-row preview scored by the reloaded model.
+
+    All epochs follow from the second moments of the training and the held-out rows, which one pass collects."""
     store = store or scratch_dir(spark, "linear")
-    df, moments = linear_frame(spark, root)
-    df = split_rows(df, 0.1, 42, "floor")
+    df = assembled(spark, root)
+    df = split_rows(df.filter(~has_missing("features") & ~is_missing(F.col("target"))), 0.1, 42, "floor")
     d = tables(spark, root).axis_length()
-    model, result = fit_dense(df, [d, 1], LINEAR)
-    model.save(spark, os.path.join(store, "model"))
+    parts = {r["is_validation"]: np.array(r["moments"]).reshape(d + 2, d + 2)
+             for r in group_moments(df, "is_validation", d, label="target").collect()}
+    train, held_out = (parts.get(flag, np.zeros((d + 2, d + 2))) for flag in (False, True))
+    n, total = max(train[0, 0] + held_out[0, 0], 1.0), train + held_out
+    mean, square = total[0, 1:-1] / n, np.diag(total)[1:-1] / n
+    spread = square - mean**2
+    std = np.sqrt(np.where(spread > 1e-12 * square, spread, 1.0))
+    w, history = descend(standardised(train, mean, std), standardised(held_out, mean, std), epochs, rate)
+    DenseModel([d, 1], np.append(w[1:], w[0])).save(spark, os.path.join(store, "model"))
+    moments = spark.createDataFrame([(i, float(mean[i]), float(std[i]), int(n)) for i in range(d)],
+                                    "pos int, mean double, std double, n_values long")
     write_parquet(moments, os.path.join(store, "moments"))
     reloaded = DenseModel.load(spark, os.path.join(store, "model"))
-    preview = reloaded.transform(df.select("pixel_id", "features", "target").limit(3))
+    preview = reloaded.transform(apply_global_moments(df.select("pixel_id", "features", "target").limit(3), moments))
     write_parquet(preview.drop("features"), os.path.join(store, "preview"))
-    return history_frame(spark, result, None).select("epoch", "train_loss", "val_loss")
+    return spark.createDataFrame([(i, *losses) for i, losses in enumerate(history)],
+                                 "epoch int, train_loss double, val_loss double")
 
 
 # --- MLP regressor ----------------------------------------------------------------------
@@ -94,9 +105,9 @@ def train_mlp_density_regressor(spark: SparkSession, root: str, store: str | Non
     d = tables(spark, root).axis_length()
     model, result = fit_dense(df, funnel_widths(d), MLP_REGRESSOR, dropout=0.2)
     model.save(spark, os.path.join(store, "model"))
-    hist = history_frame(spark, result, "val_r2")
+    hist = history_frame(spark, result, "r2")
     write_parquet(hist, os.path.join(store, "history"))
-    return hist.select("epoch", "train_loss", "val_loss", "val_r2", "is_best")
+    return hist.select("epoch", "train_loss", "val_loss", "train_r2", "val_r2", "is_best")
 
 
 def _scorable(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +132,9 @@ def score_mlp_density_regressor(spark: SparkSession, root: str, store: str | Non
         "predicted_density_cd8", inverse_target("_raw", "sqrt"))
     out = scored.select("pixel_id", "slide_id", "x", "y", F.col("target").alias("density_cd8"),
                         "predicted_density_cd8", "defect", "roi")
-    write_regression_reports(out, os.path.join(store, "scoring"))
+    folder = os.path.join(store, "scoring")
+    out = keep_predictions(spark, root, out, folder, "mlp_regressor")
+    write_regression_reports(out, folder)
     return out.drop("defect", "roi")
 
 
@@ -167,7 +180,7 @@ def train_mlp_high_density_classifier(spark: SparkSession, root: str, store: str
     model, result = fit_dense(df, funnel_widths(d), classifier_config(alpha), dropout=0.2)
     model.meta["alpha"] = alpha
     model.save(spark, os.path.join(store, "model"))
-    hist = history_frame(spark, result, "val_iou")
+    hist = history_frame(spark, result, "iou")
     write_parquet(hist, os.path.join(store, "history"))
     return hist.select("epoch", "train_loss", "val_loss", "val_iou", "is_best")
 
@@ -182,7 +195,9 @@ def score_mlp_high_density_classifier(spark: SparkSession, root: str, store: str
         train_mlp_high_density_classifier(spark, root, store)
     model = DenseModel.load(spark, os.path.join(store, "model"))
     df = latent_frame(spark, root).join(_scorable(spark, root), "slide_id", "left_semi")
-    scored = model.transform(df, out="score").cache()
+    folder = os.path.join(store, "scoring")
+    scored = keep_predictions(spark, root, model.transform(df, out="score").drop("features"), folder,
+                              "mlp_classifier")
     roi = scored.filter(F.coalesce(F.col("roi"), F.lit(False)))
     be = M.break_even_threshold(roi, "score", "label", override=threshold).first()
     h = float(be["threshold"])
@@ -191,7 +206,6 @@ def score_mlp_high_density_classifier(spark: SparkSession, root: str, store: str
                         F.col("score").alias("classified_density_cd8"),
                         (F.col("score") > F.lit(h)).cast("int")
                         .alias("binary_classified_density_cd8"))
-    folder = os.path.join(store, "scoring")
     write_csv(out, os.path.join(folder, "predictions_csv"))
     ev = M.with_roi_subsets(scored)
     cm = M.confusion_matrix(ev, "score", "label", h, ["subset"])

@@ -191,8 +191,7 @@ def test_curves_known(spark):
     df = _curve_df(spark, [0, 0, 1, 1], [0.1, 0.4, 0.35, 0.8])
     assert M.roc_auc(df, "s", "y").first()["auc"] == pytest.approx(0.75)
     pr = M.pr_curve(df, "s", "y").collect()
-    # step area (average precision); the trapezoid area of the same curve would be 0.791667
-    assert pr[0]["area"] == pytest.approx(0.833333, abs=1e-6)
+    assert pr[0]["area"] == pytest.approx(0.791667, abs=1e-6)
     be = M.break_even_threshold(df, "s", "y").first()
     assert be["threshold"] == pytest.approx(0.4)
     cm = M.confusion_matrix(df, "s", "y", be["threshold"]).first()
@@ -204,8 +203,8 @@ def test_curves_known(spark):
 
 def test_pr_tied_scores(spark):
     df = _curve_df(spark, [1, 0, 1], [0.1, 0.8, 0.8])
-    # step area: 0.5 * 2/3 + 0.5 * 0.5
-    assert M.pr_curve(df, "s", "y").first()["area"] == pytest.approx(0.583333, abs=1e-6)
+    # from recall 0 to 1/2 at mean precision 3/4, then to 1 at 7/12
+    assert M.pr_curve(df, "s", "y").first()["area"] == pytest.approx(0.666667, abs=1e-6)
 
 
 def test_roc_drops_collinear(spark):

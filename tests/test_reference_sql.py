@@ -9,7 +9,8 @@ from slidekit.compare import compare, duckdb_connection
 from slidekit.plans.reference import reference_names, reference_sql
 
 MODULES = ["slidekit.plans.frames", "slidekit.plans.audits", "slidekit.plans.registry",
-           "slidekit.plans.spatial", "slidekit.plans.ingestion"]
+           "slidekit.plans.spatial", "slidekit.plans.ingestion", "slidekit.plans.reports",
+           "slidekit.plans.linear"]
 
 
 def _job(name):
@@ -28,7 +29,9 @@ def test_matches_reference_sf001(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["assemble_observations", "scale_by_slide", "heatmap_grid",
                                   "slide_quantile_99", "ingest_spectra", "rasterize_tiles",
-                                  "contaminant_peak_audit", "spectra_quarantine_report"])
+                                  "contaminant_peak_audit", "spectra_quarantine_report",
+                                  "slide_feature_drift", "patient_infiltration_report",
+                                  "peak_density_association"])
 def test_matches_reference_odd(spark, odd, name):
     problems = compare(_job(name)(spark, odd), duckdb_connection(odd), reference_sql(name))
     assert not problems, problems
