@@ -8,6 +8,7 @@ score with a vectorised Arrow map and write their outputs and reports next to th
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +77,18 @@ def train_linear_density_model(spark: SparkSession, root: str, store: str | None
                                  "epoch int, train_loss double, val_loss double")
 
 
+def score_linear_density_model(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Scores complete rows with the stored weights and moments, and writes the reports of a regressor."""
+    model = DenseModel.load(spark, os.path.join(store, "model"))
+    rows, _ = linear_frame(spark, root, spark.read.parquet(os.path.join(store, "moments")))
+    out = model.transform(rows, out="predicted_density_cd8").select(
+        "pixel_id", "slide_id", "x", "y", F.col("target").alias("density_cd8"), "predicted_density_cd8", "defect", "roi")
+    folder = os.path.join(store, "scoring")
+    out = keep_predictions(spark, root, out, folder, "linear")
+    write_regression_reports(out, folder)
+    return out.drop("defect", "roi")
+
+
 # --- MLP regressor ----------------------------------------------------------------------
 
 MLP_REGRESSOR = TrainConfig(loss="huber", loss_params={"delta": 10.0}, lr=0.1,
@@ -91,8 +104,8 @@ def regressor_rows(df: DataFrame, scales: DataFrame) -> DataFrame:
     return df.withColumn("features", array_log1p("features"))
 
 
-def train_mlp_density_regressor(spark: SparkSession, root: str, store: str | None = None
-                                ) -> DataFrame:
+def train_mlp_density_regressor(spark: SparkSession, root: str, store: str | None = None,
+                                config: TrainConfig = MLP_REGRESSOR) -> DataFrame:
     """Funnel MLP (512/256/128, dropout 0.2) with Huber loss on sqrt(density)."""
     store = store or scratch_dir(spark, "mlp-regressor")
     frame = assembled(spark, root)
@@ -103,7 +116,7 @@ def train_mlp_density_regressor(spark: SparkSession, root: str, store: str | Non
     df = df.withColumn("label", transform_target("target", "sqrt"))
     df = split_rows(df.filter(~is_missing(F.col("label"))), 0.1, 42, "floor")
     d = tables(spark, root).axis_length()
-    model, result = fit_dense(df, funnel_widths(d), MLP_REGRESSOR, dropout=0.2)
+    model, result = fit_dense(df, funnel_widths(d), config, dropout=0.2)
     model.save(spark, os.path.join(store, "model"))
     hist = history_frame(spark, result, "r2")
     write_parquet(hist, os.path.join(store, "history"))
@@ -160,14 +173,13 @@ def write_regression_reports(scored: DataFrame, folder: str) -> None:
 
 # --- MLP classifier ---------------------------------------------------------------------
 
-def classifier_config(alpha: float) -> TrainConfig:
-    return TrainConfig(loss="focal", loss_params={"alpha": alpha, "gamma": 2.0}, lr=0.1,
-                       weight_decay=1e-4, batch_size=4096, max_epochs=1000, patience=30,
-                       min_delta=1e-8, plateau_factor=0.2, plateau_patience=5, metric="iou")
+# The share of negatives among the training rows joins the focal loss as its alpha.
+CLASSIFIER = TrainConfig(loss="focal", lr=0.1, weight_decay=1e-4, batch_size=4096, max_epochs=1000, patience=30,
+                         min_delta=1e-8, plateau_factor=0.2, plateau_patience=5, metric="iou")
 
 
-def train_mlp_high_density_classifier(spark: SparkSession, root: str, store: str | None = None
-                                      ) -> DataFrame:
+def train_mlp_high_density_classifier(spark: SparkSession, root: str, store: str | None = None,
+                                      config: TrainConfig | None = None) -> DataFrame:
     """Funnel MLP with one logit on the latent features, focal loss with alpha the share of
     label-0 rows; records alpha with the weights."""
     store = store or scratch_dir(spark, "mlp-classifier")
@@ -177,7 +189,8 @@ def train_mlp_high_density_classifier(spark: SparkSession, root: str, store: str
     alpha = float(bal["alpha"])
     df = split_rows(df, 0.1, 42, "floor")
     d = len(df.select("features").first()[0])
-    model, result = fit_dense(df, funnel_widths(d), classifier_config(alpha), dropout=0.2)
+    model, result = fit_dense(df, funnel_widths(d), replace(config or CLASSIFIER, loss_params={"alpha": alpha, "gamma": 2.0}),
+                              dropout=0.2)
     model.meta["alpha"] = alpha
     model.save(spark, os.path.join(store, "model"))
     hist = history_frame(spark, result, "iou")

@@ -13,7 +13,7 @@ from slidekit.operators.aggregates import class_balance, exact_quantiles, paired
 from slidekit.operators.prep import contaminant_matches, drop_incomplete
 from slidekit.operators.ranks import average_ranks, running_totals
 from slidekit.operators.scaling import scale_by_group, scale_global
-from slidekit.operators.spatial import center_pad, rasterize, sample_raster
+from slidekit.operators.spatial import center_pad, rasterize, sample_raster, turn
 from slidekit.operators.split import assign_batches, split_groups, split_rows
 
 NAN = float("nan")
@@ -279,3 +279,33 @@ def test_halo_tiles_cover_neighbours(spark):
     side = 68
     assert tiles[0]["label"][2 * side + 2 + 64] == 2.0
     assert tiles[1]["label"][2 * side + 1] == 1.0
+
+
+def _turned(spark, cells, degrees, upside_down=False, mirrored=False, side=9):
+    df = spark.createDataFrame([("s", y, x, v) for (y, x), v in cells.items()], "slide_id string, y int, x int, v int")
+    sizes = spark.createDataFrame([("s", side, side)], "slide_id string, height int, width int")
+    got = turn(df, sizes, F.lit(upside_down), F.lit(mirrored), F.radians(F.lit(float(degrees)))).collect()
+    out = {(r["y"], r["x"]): r["v"] for r in got}
+    assert len(out) == len(got)  # one observation per cell
+    return out
+
+
+def test_quarter_turns_and_flips_undo_each_other(spark):
+    cells = {(y, x): 9 * y + x for y in range(9) for x in range(9) if (x + y) % 4}
+    there = _turned(spark, cells, 90)
+    assert there != cells and _turned(spark, there, -90) == cells
+    assert _turned(spark, cells, 180) == _turned(spark, cells, 0, True, True)
+    assert _turned(spark, _turned(spark, cells, 0, True), 0, True) == cells
+
+
+def test_rotation_leaves_no_holes(spark):
+    full = {(y, x): 9 * y + x for y in range(9) for x in range(9)}
+    got = _turned(spark, full, 37)
+    c, s = np.cos(np.radians(37)), np.sin(np.radians(37))
+    want = {}
+    for y in range(9):
+        for x in range(9):
+            old = (int(np.floor(4 + (y - 4) * c - (x - 4) * s + 0.5)), int(np.floor(4 + (y - 4) * s + (x - 4) * c + 0.5)))
+            if old in full:
+                want[y, x] = full[old]
+    assert got == want and len(got) > 60
