@@ -8,7 +8,7 @@ from slidekit.session import scratch_dir
 SHORT = {
     "linear": {"epochs": 3}, "mlp_regression": {"max_epochs": 2, "lr": 0.05},
     "reduced_mlp_regression": {"max_epochs": 2, "components": 4, "unmix": False, "method": "pca"},
-    "mlp_classification": {"max_epochs": 2, "threshold": 0.0}, "boosted_trees": {"max_rounds": 2, "first_chunk": 2},
+    "mlp_classification": {"max_epochs": 2, "threshold": 0.0}, "boosted_trees": {"max_rounds": 2, "depth": 3},
     "spatial": {"epochs": 1, "n_components": 3, "max_ica_iter": 2}}
 
 
