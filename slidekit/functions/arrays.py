@@ -58,13 +58,3 @@ def gather(c, positions: list[int]) -> Column:
     """The elements at the given 0-based positions, in the given order."""
     c = _col(c)
     return F.array(*[c[int(p)] for p in positions]) if positions else F.array().cast("array<double>")
-
-
-def divide_elementwise(values, divisors) -> Column:
-    return F.zip_with(_col(values), _col(divisors), lambda v, s: v / s)
-
-
-def standardize_elementwise(values, means, stds) -> Column:
-    """(v - mean) / std per element, with three arrays of equal length."""
-    z = F.arrays_zip(_col(values).alias("v"), _col(means).alias("m"), _col(stds).alias("s"))
-    return F.transform(z, lambda e: (e["v"] - e["m"]) / e["s"])

@@ -86,7 +86,7 @@ def exact_quantiles(df: DataFrame, value: str, qs, group_cols=("slide_id",)) ->
     group_cols = list(group_cols)
     v = F.col(value)
     rows = df.filter(~missing(v)).select(*group_cols, v.cast("double").alias("_v"))
-    counts = rows.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    counts = rows.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c")).checkpoint()
     ranked = running_totals(counts, "_v", ["_c"], group_cols)
     sizes = counts.groupBy(*group_cols).agg(F.sum("_c").alias("n"))
     q_rows = sizes.select(*group_cols, "n", F.explode(F.array(*[F.lit(float(q)) for q in qs]))
@@ -137,19 +137,24 @@ def heatmap_grid(df: DataFrame, value: str, group: str = "slide_id",
                  key: str = "pixel_id") -> DataFrame:
     """Per group, one row per grid line y = 0 .. max y with ``values``: an array of max x + 1
     doubles, element x the value at (x, y) (highest key wins), NULL where no row.  Each line
-    gathers at most one row per column, so its size is bounded by the image width."""
-    cells = coordinate_winners(df, [value], group, key)
+    gathers at most one row per column, so its size is bounded by the image width.  It is put together
+    from left to right: before each value stand as many NULLs as there are columns since the last."""
+    cells = coordinate_winners(df, [value], group, key).filter("x >= 0")
     lines = cells.groupBy(group, "y").agg(
-        F.map_from_entries(F.collect_list(F.struct("x", F.col(value).cast("double"))))
-        .alias("_m"))
+        F.array_sort(F.collect_list(F.struct("x", F.col(value).cast("double").alias("v")))).alias("_e"))
     extents = df.groupBy(group).agg(F.max("x").alias("_mx"), F.max("y").alias("_my"))
     all_lines = extents.select(group, "_mx", F.explode(F.sequence(F.lit(0), F.col("_my")))
                                .alias("y"))
+    gap = F.lit(None).cast("double")
+
+    def up_to(cell, i):
+        last = F.coalesce(F.get(F.col("_e"), i - 1)["x"], F.lit(-1))
+        return F.concat(F.array_repeat(gap, cell["x"] - last - 1), F.array(cell["v"]))
+
+    filled = F.coalesce(F.flatten(F.transform("_e", up_to)), F.array().cast("array<double>"))
+    rest = F.array_repeat(gap, F.col("_mx") - F.coalesce(F.element_at("_e", -1)["x"], F.lit(-1)))
     return all_lines.join(lines, [group, "y"], "left").select(
-        group, F.col("y").cast("int").alias("y"),
-        F.transform(F.sequence(F.lit(0), F.col("_mx")),
-                    lambda x: F.when(F.col("_m").isNull(), F.lit(None).cast("double"))
-                    .otherwise(F.col("_m")[x])).alias("values"))
+        group, F.col("y").cast("int").alias("y"), F.concat(filled, rest).alias("values"))
 
 
 def feature_statistics(df: DataFrame, features: str = "features") -> DataFrame:

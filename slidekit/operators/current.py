@@ -53,13 +53,17 @@ def row_hash(*cols) -> "F.Column":
 SPECTRUM_COLUMNS = ("slide_id", "acq_ts", "load_ts", "intensities")
 
 
-def current_spectra(spectra: DataFrame, length: int, columns=SPECTRUM_COLUMNS) -> DataFrame:
+def current_spectra(spectra: DataFrame, length: int, columns=SPECTRUM_COLUMNS, derived=None) -> DataFrame:
     """One row per pixel: its valid spectrum with the greatest ``load_ts``.  Ties on ``load_ts``
-    between distinct rows are broken deterministically by the row content hash."""
+    between distinct rows are broken deterministically by the row content hash.
+
+    ``derived`` maps names to expressions of a row.  They are computed where the row is read, so a job that
+    needs a sum or a flag of each spectrum does not send whole spectra through the shuffle."""
     cols = list(dict.fromkeys(["load_ts", *columns]))
     df = valid_spectra(spectra, length).withColumn(
         "_h", row_hash("pixel_id", "slide_id", "acq_ts", "load_ts", "intensities"))
-    return latest_per_key(df.select("pixel_id", *cols, "_h"), "pixel_id",
+    values = [value.alias(name) for name, value in (derived or {}).items()]
+    return latest_per_key(df.select("pixel_id", *cols, *values, "_h"), "pixel_id",
                           ["load_ts", "_h"]).drop("_h")
 
 

@@ -105,10 +105,10 @@ def spearman(df: DataFrame, a: str, b: str, group: str | None = "slide_id", subs
 
 
 def score_counts(df: DataFrame, score: str, label: str, subset_cols=()) -> DataFrame:
-    """One row per distinct score (per subset): ``s, n_pos, n_neg``."""
+    """One row per distinct score (per subset): ``s, n_pos, n_neg``.  Stored, as curves read them several times."""
     y = F.col(label)
     return df.groupBy(*subset_cols, F.col(score).alias("s")).agg(
-        F.count_if(y == 1).alias("n_pos"), F.count_if(y == 0).alias("n_neg"))
+        F.count_if(y == 1).alias("n_pos"), F.count_if(y == 0).alias("n_neg")).checkpoint()
 
 
 def pr_curve(df: DataFrame, score: str, label: str, subset_cols=()) -> DataFrame:

@@ -7,7 +7,8 @@ inside each bucket, and each bucket is shifted by the totals of the buckets befo
 result is exact whatever the boundaries; the boundaries only balance the work.
 
 Callers that rank values with heavy ties (many exact zeros) first aggregate to one row per distinct
-value with a count, so a hot value costs one row, then join the positions back."""
+value with a count, so a hot value costs one row, then join the positions back.  They store those rows
+with ``checkpoint``, because sizes, boundaries, windows and totals each read them."""
 
 from __future__ import annotations
 
@@ -94,7 +95,7 @@ def average_ranks(df: DataFrame, value_col: str, group_cols=(), out: str = "rank
     """Adds the 1-based rank of ``value_col`` within ``group_cols``, tied values taking the mean of
     their ranks.  Values are first reduced to distinct ``(group, value, count)`` rows."""
     group_cols = list(group_cols)
-    counts = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_cnt")).checkpoint()
     ranked = running_totals(counts, value_col, ["_cnt"], group_cols)
     ranked = ranked.select(*group_cols, value_col,
                            (F.col("cum__cnt") - (F.col("_cnt") - 1) / 2.0).alias(out))

@@ -1,40 +1,81 @@
 """Feature scaling: per-group scale without centring, and global standardisation.
 
-Statistics are per feature position: ``posexplode`` feeds a partial hash aggregate keyed on
-``(group, pos)``, so each task ships at most ``groups x features`` rows however many rows it
-reads.  The fitted state is packed into one array per group (bounded by the feature count) and
-applied with ``zip_with``; the state join is planned as a broadcast when its measured size is
-small, and as a shuffle join with AQE skew splitting otherwise (one slide may hold a third of the
-rows).  Population std, NaN skipped, and a scale of 1 where the std is 0 or undefined (MLlib's
-``StandardScaler`` uses the sample std and maps constant features to 0)."""
+Statistics are per feature position: a task adds up each Arrow batch and passes on one row per group
+and position, however many rows it reads.  The fitted state is stored, packed into one array per group
+(bounded by the feature count) and applied with ``zip_with``.  As its size is then known, a small state
+is broadcast and feature rows stay where they are; a large one is joined by a shuffle with AQE skew
+splitting (one slide may hold a third of the rows).  Population std, NaN skipped, and a scale of 1
+where the std is 0 or undefined (MLlib's ``StandardScaler`` uses the sample std and maps constant
+features to 0)."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slidekit.functions.arrays import is_missing
+from slidekit.session import ship_package
+from slidekit.sources.sinks import kept
 from slidekit.sources.tables import path_exists
 
 
-def _exploded(df: DataFrame, features: str, keys) -> DataFrame:
-    e = df.select(*keys, F.posexplode(features).alias("pos", "_v"))
-    return e.withColumn("_v", F.when(~is_missing(F.col("_v")), F.col("_v").cast("double")))
-
-
-def _scale_value(std):
-    return F.when(std.isNull() | (std == 0) | F.isnan(std), F.lit(1.0)).otherwise(std)
+def batch_moments(codes: np.ndarray, arrays: pa.ListArray):
+    """For every code and position of a batch: code, position, number of values, mean, squared deviations from
+    it, least and greatest value.  Missing values are skipped, and arrays may differ in length."""
+    sizes = pc.fill_null(pc.list_value_length(arrays), 0).to_numpy(zero_copy_only=False)
+    flat = arrays.flatten().cast(pa.float64()).fill_null(np.nan).to_numpy(zero_copy_only=False)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    at = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    x = np.full((len(sizes), int(sizes.max(initial=0))), np.nan)
+    x[row, at] = flat
+    found = []
+    for code in np.unique(codes):
+        own = x[codes == code][:, :sizes[codes == code].max(initial=0)]
+        there = ~np.isnan(own)
+        n = there.sum(axis=0)
+        mean = np.where(there, own, 0).sum(axis=0) / np.maximum(n, 1)
+        found.append(np.stack((np.full(len(n), code), np.arange(len(n)), n, mean,
+                               (np.where(there, own - mean, 0) ** 2).sum(axis=0),
+                               np.where(there, own, np.inf).min(axis=0, initial=np.inf),
+                               np.where(there, own, -np.inf).max(axis=0, initial=-np.inf))))
+    return np.concatenate(found, axis=1) if found else np.zeros((7, 0))
+
+
+def _moments(df: DataFrame, features: str, group: str | None = None) -> DataFrame:
+    """``mean`` (NULL without values), ``scale`` and ``n_values`` per position, and per ``group`` if there is one."""
+    names = ["pos", "n", "mean", "spread", "least", "greatest"]
+
+    def run(batches):
+        for batch in batches:
+            own = batch.column(1).dictionary_encode()
+            codes = own.indices.fill_null(-1).to_numpy(zero_copy_only=False)
+            code, *values = batch_moments(codes, batch.column(0))
+            keys = own.dictionary.take(pa.array(code.astype(np.int32), mask=code < 0))
+            yield pa.RecordBatch.from_arrays(
+                [keys, *[pa.array(v.astype(np.int64) if i < 2 else v) for i, v in enumerate(values)]], ["key", *names])
+
+    ship_package(df.sparkSession)
+    key = F.col(group) if group else F.lit(0)
+    rows = df.select(features, key.alias("key"))
+    parts = rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, pos long, n long, "
+                            + ", ".join(f"{c} double" for c in names[2:]))
+    n, total = F.sum("n"), F.sum(F.col("n") * F.col("mean"))
+    between = F.sum(F.col("n") * F.col("mean") * F.col("mean")) - F.try_divide(total * total, n)
+    std = F.sqrt(F.try_divide(F.sum("spread") + F.greatest(between, F.lit(0.0)), n))
+    # A constant feature is told by its bounds, as its deviations may be rounding.
+    scale = F.when((F.min("least") < F.max("greatest")) & (std > 0), std).otherwise(1.0)
+    return parts.groupBy("key", F.col("pos").cast("int").alias("pos")).agg(
+        scale.alias("scale"), F.try_divide(total, n).alias("mean"), n.alias("n_values")).withColumnRenamed(
+        "key", group or "key")
 
 
 def fit_group_moments(df: DataFrame, group: str = "slide_id",
                       features: str = "features") -> DataFrame:
     """One row per ``(group, pos)``: ``scale`` (population std of the non-missing values, 1 when 0 or
     undefined), their ``mean`` (NULL without any) and ``n_values``."""
-    e = _exploded(df, features, [group])
-    return e.groupBy(group, "pos").agg(F.stddev_pop("_v").alias("_std"), F.avg("_v").alias("mean"),
-                                       F.count("_v").alias("n_values")).select(
-        group, F.col("pos").cast("int").alias("pos"), _scale_value(F.col("_std")).alias("scale"),
-        "mean", "n_values")
+    return _moments(df, features, group)
 
 
 def fit_group_scales(df: DataFrame, group: str = "slide_id",
@@ -65,17 +106,14 @@ def scale_by_group(df: DataFrame, group: str = "slide_id", features: str = "feat
                    scales: DataFrame | None = None) -> DataFrame:
     """Fits (or reuses) per-group scales and applies them."""
     if scales is None:
-        scales = fit_group_scales(df, group, features)
+        scales = kept(fit_group_scales(df, group, features), "scales")
     return apply_group_scales(df, scales, group, features)
 
 
 def fit_global_moments(df: DataFrame, features: str = "features") -> DataFrame:
     """One row per position: ``mean``, ``std`` (population, 1 when 0 or undefined), ``n_values``."""
-    e = _exploded(df, features, [])
-    return e.groupBy("pos").agg(F.avg("_v").alias("mean"), F.stddev_pop("_v").alias("_std"),
-                                F.count("_v").alias("n_values")).select(
-        F.col("pos").cast("int").alias("pos"), F.coalesce("mean", F.lit(0.0)).alias("mean"),
-        _scale_value(F.col("_std")).alias("std"), "n_values")
+    return _moments(df, features).select("pos", F.coalesce("mean", F.lit(0.0)).alias("mean"),
+                                         F.col("scale").alias("std"), "n_values")
 
 
 def apply_global_moments(df: DataFrame, moments: DataFrame, features: str = "features",
@@ -127,4 +165,4 @@ def with_missing_scales(df: DataFrame, scales: DataFrame, group: str = "slide_id
                         features: str = "features") -> DataFrame:
     """The given scales, and scales fitted to the rows of ``df`` for groups that have none."""
     unseen = df.join(scales.select(group).distinct(), group, "left_anti")
-    return scales.unionByName(fit_group_scales(unseen, group, features))
+    return kept(scales.unionByName(fit_group_scales(unseen, group, features)), "scales")

@@ -3,7 +3,8 @@
 Membership is a function of a seed and the row key alone (a 64-bit hash), so a split does not
 depend on partitioning, and sizes are exact: the k-th smallest hash is found with the bucketed
 running count of :mod:`slidekit.operators.ranks` over the two narrow key columns, and rows are
-then flagged by comparison with it, without a join back."""
+then flagged by comparison with it, without a join back.  The key columns are stored once, as
+ranking reads them several times."""
 
 from __future__ import annotations
 
@@ -31,7 +32,7 @@ def split_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42, rounding: s
                key: str = "pixel_id", out: str = "is_validation") -> DataFrame:
     """Flags exactly floor (or ceil) of ``fraction * n`` rows as validation: those with the
     smallest ``(hash(seed, key), key)``."""
-    keyed = df.select(key, seeded_hash(seed, key).alias("_h"))
+    keyed = df.select(key, seeded_hash(seed, key).alias("_h")).checkpoint()
     n = keyed.count()
     k = validation_size(n, fraction, rounding)
     if k <= 0:
@@ -57,6 +58,6 @@ def assign_batches(df: DataFrame, batch_size: int, epoch: int, seed: int = 42,
     """Assigns each row to a 0-based mini-batch of ``batch_size`` rows for one epoch; the order is
     a hash of ``(seed, epoch, key)`` and the last batch keeps the remainder.  Returns
     ``key, batch``."""
-    keyed = df.select(key, seeded_hash(seed, F.lit(int(epoch)), key).alias("_h"))
+    keyed = df.select(key, seeded_hash(seed, F.lit(int(epoch)), key).alias("_h")).checkpoint()
     ranked = running_totals(keyed, "_h", tiebreak=[key])
     return ranked.select(key, F.floor(F.col("_index") / F.lit(batch_size)).cast("int").alias(out))

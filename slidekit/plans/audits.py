@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slidekit.functions.arrays import has_missing, has_negative, valid_array
+from slidekit.functions.arrays import has_missing, has_negative
 from slidekit.functions.status import norm_status
 from slidekit.operators.aggregates import (approx_quantiles, class_balance as balance,
                                            exact_quantiles, heatmap_grid as grid,
@@ -190,7 +190,3 @@ def split_slides(spark: SparkSession, root: str, fraction: float = 0.1, seed: in
 def assign_batches(spark: SparkSession, root: str, batch_size: int = 2048, epoch: int = 0,
                    seed: int = 42) -> DataFrame:
     return batches(evaluation_rows(spark, root).select("pixel_id"), batch_size, epoch, seed)
-
-
-def valid_length(c, length: int):
-    return valid_array(c, length)

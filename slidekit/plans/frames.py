@@ -37,8 +37,9 @@ def exclude_slides(spark: SparkSession, root: str) -> DataFrame:
 def drop_incomplete_spectra(spark: SparkSession, root: str) -> DataFrame:
     """Current valid spectra without any missing value."""
     t = tables(spark, root)
-    spec = current_spectra(t.spectra, t.axis_length(), ["slide_id", "load_ts", "intensities"])
-    return drop_incomplete(spec, "intensities").select("pixel_id", "slide_id", "load_ts")
+    whole = {"whole": ~has_missing("intensities")}
+    return current_spectra(t.spectra, t.axis_length(), ["slide_id", "load_ts"], whole).filter("whole").drop("whole") \
+        .select("pixel_id", "slide_id", "load_ts")
 
 
 def drop_annotation_columns(spark: SparkSession, root: str,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slidekit.functions.arrays import count_missing, valid_array
+from slidekit.functions.arrays import count_missing
 from slidekit.operators.current import row_hash
 from slidekit.sources.schemas import LATENT_FEATURES, PIXELS, SPECTRA
 from slidekit.sources.sinks import write_parquet
@@ -117,7 +117,3 @@ def ingest_latent_features(spark: SparkSession, source: str, pixels: DataFrame,
     write_parquet(kept, out)
     write_parquet(rejected, quarantine)
     return spark.read.parquet(out)
-
-
-def is_valid_array(c, length: int):
-    return valid_array(c, length)

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slidekit.session import scratch_dir
 from slidekit.sources.tables import path_exists
 
 # An overwrite replaces the table, partitions that the new rows lack included, whatever the session says.
@@ -26,6 +27,14 @@ def write_parquet(df: DataFrame, path: str, partition_by=(), mode: str = "overwr
     w.parquet(path)
 
 
+def kept(df: DataFrame, purpose: str) -> DataFrame:
+    """Stores a table below the shared checkpoint folder and returns the stored one.  Spark knows its size, so a small
+    one is broadcast in joins and a large one is not."""
+    path = scratch_dir(df.sparkSession, purpose)
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header and no index column; array columns are left out (CSV cannot hold
     them) and belong in the Parquet copy."""
