@@ -9,7 +9,7 @@ from slidekit.operators.metrics import spearman, with_roi_subsets
 from slidekit.operators.scaling import (apply_group_scales, fit_group_scales, fit_or_load_group_scales,
                                         with_missing_scales)
 from slidekit.plans.trees import stop_round
-from slidekit.sources.sinks import merge_by_key, read_merged, write_parquet
+from slidekit.sources.sinks import merge_by_key, read_merged, write_parquet, write_predictions
 from slidekit.sources.tables import path_exists
 
 
@@ -36,6 +36,27 @@ def test_overwriting_a_table_drops_partitions_that_are_gone(spark, folder):
     assert [r.slide_id for r in spark.read.parquet(f"{folder}/t").collect()] == ["a"]
 
 
+def counted(df, seen):
+    """The same rows; ``seen`` counts how many are made."""
+    def run(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+    return df.mapInArrow(run, df.schema)
+
+
+def test_predictions_are_made_once_and_files_follow_runs(spark, folder):
+    seen = spark.sparkContext.accumulator(0)
+    rows = spark.range(0, 800, 1, 8).selectExpr("id AS pixel_id", "concat('0', id % 5) AS slide_id", "id / 7 AS p", "array(id) AS a")
+    write_predictions(counted(rows, seen), folder)
+    assert seen.value == 800
+    stored, lines = spark.read.schema(rows.schema).parquet(f"{folder}/parquet"), spark.read.option("header", True).schema(
+        "pixel_id long, p double, slide_id string").csv(f"{folder}/csv")
+    assert len(stored.inputFiles()) == len(lines.inputFiles()) == 5
+    assert sorted(stored.select(rows.columns).collect()) == sorted(rows.collect())
+    assert sorted(lines.select("pixel_id", "slide_id", "p").collect()) == sorted(rows.drop("a").collect())
+
+
 def slides(spark, *names):
     return spark.createDataFrame([(n, [float(i), 2.0 * i]) for n in names for i in range(4)],
                                  "slide_id string, features array<double>")
