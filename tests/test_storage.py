@@ -9,6 +9,7 @@ from slidekit.operators.metrics import spearman, with_roi_subsets
 from slidekit.operators.scaling import (apply_group_scales, fit_group_scales, fit_or_load_group_scales,
                                         with_missing_scales)
 from slidekit.plans.trees import stop_round
+from slidekit.plans.reports import scoring_coverage
 from slidekit.sources.sinks import merge_by_key, read_merged, write_parquet, write_predictions
 from slidekit.sources.tables import path_exists
 
@@ -57,6 +58,22 @@ def test_predictions_are_made_once_and_files_follow_runs(spark, folder):
     assert sorted(lines.select("pixel_id", "slide_id", "p").collect()) == sorted(rows.drop("a").collect())
 
 
+def test_coverage_reads_predictions_once_and_keeps_jobs_without_known_pixels(spark, folder):
+    tables = {"pixels": spark.sql("SELECT id AS pixel_id, if(id < 4, 'a', 'b') AS slide_id, 1 AS annot_version FROM range(6)"),
+              "spectra": spark.sql("SELECT id AS pixel_id, 'a' AS slide_id, now() AS acq_ts, now() AS load_ts, "
+                                   "array(if(id = 0, float('nan'), float(1))) AS intensities FROM range(5)"),
+              "slides": spark.sql("SELECT * FROM VALUES ('a'), ('b'), ('c') AS t(slide_id)"),
+              "peak_axis": spark.sql("SELECT 0 AS pos, 'm' AS peak_name, 600D AS mz")}
+    for name, df in tables.items():
+        write_parquet(df, f"{folder}/{name}.parquet")
+    seen = spark.sparkContext.accumulator(0)
+    predicted = spark.sql("SELECT * FROM VALUES ('x', 1L), ('x', 1L), ('x', 4L), ('y', 99L) AS t(job, pixel_id)")
+    got = scoring_coverage(spark, folder, counted(predicted, seen)).collect()
+    assert seen.value == 4
+    assert sorted(map(tuple, got)) == [("x", "a", 4, 3, 1), ("x", "b", 2, 1, 1), ("x", "c", 0, 0, 0),
+                                       ("y", "a", 4, 3, 0), ("y", "b", 2, 1, 0), ("y", "c", 0, 0, 0)]
+
+
 def slides(spark, *names):
     return spark.createDataFrame([(n, [float(i), 2.0 * i]) for n in names for i in range(4)],
                                  "slide_id string, features array<double>")
